@@ -31,7 +31,7 @@ def _norm(v):
     if isinstance(v, float) and math.isnan(v):
         return "NaN"
     if isinstance(v, dict):
-        return tuple(sorted((k, _norm(x)) for k, x in v.items()))
+        return tuple(_norm(x) for x in v.values())
     if isinstance(v, list):
         return tuple(_norm(x) for x in v)
     if hasattr(v, "asDict"):
