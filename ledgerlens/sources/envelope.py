@@ -38,18 +38,19 @@ def encode_envelope(tx: DataFrame) -> DataFrame:
     return tx.select(value.alias("value"))
 
 
-def parsed_value(value: Column) -> Column:
-    """The message value parsed as a VARIANT; null when it is not JSON."""
-    return F.try_parse_json(value.cast("string"))
+# The payload's members are parsed into VARIANTs, so each keeps its JSON type.
+PAYLOAD_SCHEMA = "payload struct<" + ", ".join(f"`{n}`: variant" for n, _ in LEDGER_FIELDS) + ">"
 
 
-def _member(parsed: Column, name: str) -> Column:
-    return F.try_variant_get(parsed, f"$.payload.{name}", "variant")
+def parsed_payload(value: Column) -> Column:
+    """The message value parsed once: a struct whose ``payload`` holds the
+    11 members as VARIANTs. ``payload`` is null when the value is not JSON,
+    is not an object, or has no payload object."""
+    return F.from_json(value.cast("string"), PAYLOAD_SCHEMA)
 
 
-def _typed_member(parsed: Column, name: str, dtype: T.DataType) -> tuple[Column, Column]:
+def _typed_member(member: Column, dtype: T.DataType) -> tuple[Column, Column]:
     """(decoded value or null, True when present, not null and ill-typed)."""
-    member = _member(parsed, name)
     kind = F.schema_of_variant(member)
     if isinstance(dtype, T.IntegerType):
         as_long = F.try_variant_get(member, "$", "bigint")
@@ -65,39 +66,46 @@ def _typed_member(parsed: Column, name: str, dtype: T.DataType) -> tuple[Column,
     return value.cast(dtype), bad
 
 
-def decode_columns(parsed: Column) -> list[Column]:
-    return [_typed_member(parsed, n, t)[0].alias(n) for n, t in LEDGER_FIELDS]
-
-
 def decode_envelope(messages: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """The 11 ledger columns of each message's payload (plus ``keep``
     columns of the message), one row per message."""
-    parsed = messages.select(*keep, parsed_value(F.col("value")).alias("_v"))
-    return parsed.select(*keep, *decode_columns(F.col("_v")))
+    parsed = messages.select(*keep, parsed_payload(F.col("value")).alias("_j"))
+    return parsed.select(
+        *keep, *[_typed_member(F.col(f"_j.payload.{n}"), t)[0].alias(n) for n, t in LEDGER_FIELDS]
+    )
 
 
 def decode_reason(value: Column, parsed: Column) -> Column:
-    """Why a message does not decode cleanly, or null when it does."""
-    is_object = F.coalesce(F.schema_of_variant(parsed).startswith("OBJECT"), F.lit(False))
-    payload = F.try_variant_get(parsed, "$.payload", "variant")
-    payload_object = F.coalesce(F.schema_of_variant(payload).startswith("OBJECT"), F.lit(False))
+    """Why a message does not decode cleanly, or null when it does.
+
+    Telling "not JSON" from "no payload" needs a strict parse of the whole
+    value, which only runs for the few messages without a payload object.
+    """
+    payload = parsed.getField("payload")
+    is_object = F.coalesce(
+        F.schema_of_variant(F.try_parse_json(value.cast("string"))).startswith("OBJECT"), F.lit(False)
+    )
     any_bad = F.lit(False)
     for n, t in LEDGER_FIELDS:
-        any_bad = any_bad | _typed_member(parsed, n, t)[1]
+        any_bad = any_bad | _typed_member(payload.getField(n), t)[1]
     return (
         F.when(value.isNull(), F.lit("null_value"))
-        .when(~is_object, F.lit("not_json"))
-        .when(~payload_object, F.lit("no_payload"))
+        .when(payload.isNull(), F.when(is_object, F.lit("no_payload")).otherwise(F.lit("not_json")))
         .when(any_bad, F.lit("bad_field"))
     )
 
 
 def decode_rejects(messages: DataFrame) -> DataFrame:
-    """Messages that do not decode cleanly, with their position and reason."""
-    parsed = messages.select("partition", "offset", "timestamp", "value", parsed_value(F.col("value")).alias("_v"))
-    return (
-        parsed.select("partition", "offset", "timestamp", decode_reason(F.col("value"), F.col("_v")).alias("reason"))
-        .filter(F.col("reason").isNotNull())
+    """Messages that do not decode cleanly, with their position and reason.
+
+    The reason comes out of a generator (one row when there is a reason,
+    none otherwise) rather than a filter, so the optimizer cannot copy the
+    JSON parse into a pushed-down predicate.
+    """
+    parsed = messages.select("partition", "offset", "timestamp", "value", parsed_payload(F.col("value")).alias("_j"))
+    reason = decode_reason(F.col("value"), F.col("_j"))
+    return parsed.select(
+        "partition", "offset", "timestamp", F.explode(F.array_compact(F.array(reason))).alias("reason")
     )
 
 
