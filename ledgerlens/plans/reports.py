@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlens.functions.columns import event_time as event_time_col
 from ledgerlens.operators import reports
+from ledgerlens.plans.outputs import output_root
+from ledgerlens.sources.sinks import write_snapshot
 from ledgerlens.schema import LEDGER_COLUMNS
 from ledgerlens.sources.tables import read_ledger, table_path
 
@@ -30,12 +34,25 @@ def event_time(spark: SparkSession, data_dir: str) -> DataFrame:
     return ledger(spark, data_dir).select(*LEDGER_COLUMNS, event_time_col("step").alias("event_time"))
 
 
+def ledger_table(spark: SparkSession, data_dir: str) -> str:
+    """Name the data folder's ledger in the session catalog (a temporary
+    view), so report modes read it by table name as they do in production."""
+    name = "ledger_" + hashlib.sha1(data_dir.encode()).hexdigest()[:12]
+    ledger(spark, data_dir).createOrReplaceTempView(name)
+    return name
+
+
 def compliance_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.compliance_summary(ledger(spark, data_dir))
+    from ledgerlens.plans.cli import run_reports
+
+    return run_reports(spark, "compliance", ledger_table(spark, data_dir), output_root(spark))
 
 
 def daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.daily_summary(ledger(spark, data_dir))
+    """Overwrite the hourly summary output and return it."""
+    path = f"{output_root(spark)}/daily_summary"
+    write_snapshot(reports.daily_summary(ledger(spark, data_dir)), path)
+    return spark.read.parquet(path)
 
 
 def summary_head(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,8 +60,12 @@ def summary_head(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def customer_fraud_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.customer_fraud_summary(ledger(spark, data_dir))
+    from ledgerlens.plans.cli import run_reports
+
+    return run_reports(spark, "customer_fraud", ledger_table(spark, data_dir), output_root(spark))
 
 
 def dormancy_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.dormancy_report(ledger(spark, data_dir))
+    from ledgerlens.plans.cli import run_reports
+
+    return run_reports(spark, "dormancy", ledger_table(spark, data_dir), output_root(spark))

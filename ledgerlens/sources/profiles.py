@@ -119,3 +119,45 @@ WITH r AS (
 )
 SELECT * FROM r WHERE reason IS NOT NULL
 """
+
+
+def create_profile_table(spark, table: str, root: str, latest: DataFrame) -> DataFrame:
+    """Write a first version of the latest-profile table under ``root`` and
+    register ``table`` over it (database created if absent)."""
+    import uuid
+
+    from ledgerlens.sources.tables import register_table
+
+    version = f"{root.rstrip('/')}/v-{uuid.uuid4().hex[:12]}"
+    latest.select(*PROFILE_COLUMNS).write.parquet(version)
+    register_table(spark, table, version, _PROFILE_DDL)
+    spark.catalog.refreshTable(table)
+    return spark.table(table)
+
+
+def merge_profiles(spark, table: str, changes: DataFrame, root: str) -> DataFrame:
+    """Upsert a batch of profile documents into ``table``.
+
+    The merged table is written as a new version folder under ``root`` and
+    the table is then pointed at it with one ``ALTER TABLE ... SET
+    LOCATION``, so readers see the old or the new version, never a partial
+    one, and the read of the current version never races its overwrite.
+    Merging the same batch again yields the same rows.
+    """
+    import uuid
+
+    merged = upsert_profiles(spark.table(table), changes)
+    version = f"{root.rstrip('/')}/v-{uuid.uuid4().hex[:12]}"
+    merged.write.parquet(version)
+    spark.sql(f"ALTER TABLE {table} SET LOCATION '{version}'")
+    spark.catalog.refreshTable(table)
+    return spark.table(table)
+
+
+def _ddl() -> str:
+    from ledgerlens.schema import PROFILE_SCHEMA
+
+    return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in PROFILE_SCHEMA.fields)
+
+
+_PROFILE_DDL = _ddl()

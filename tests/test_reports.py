@@ -66,3 +66,28 @@ def test_compliance_window_bounds(spark):
         ("TRANSFER", 2, 550000.0, 2, 100.0, 33, 200),
     ]
     assert got == [Row(**r.asDict()) for r in got]
+
+
+def test_dormancy_mode_writes_parquet_and_one_csv(spark, small_dir):
+    import glob
+    import os
+
+    from ledgerlens.plans.outputs import output_root
+
+    rows = jobs.dormancy_report(spark, small_dir).collect()
+    out = output_root(spark).removeprefix("file:")
+    parts = glob.glob(os.path.join(out, "dormancy_report_csv", "part-*.csv"))
+    assert len(parts) == 1
+    with open(parts[0]) as f:
+        lines = f.read().splitlines()
+    assert lines[0].split(",") == [
+        "customerId", "last_active_step", "transaction_count", "inactivity_steps", "severity", "max_dataset_step"
+    ]
+    assert len(lines) - 1 == len(rows)
+
+
+def test_unknown_report_mode_is_rejected(spark, small_dir):
+    from ledgerlens.plans.cli import run_reports
+
+    with pytest.raises(ValueError, match="unknown report mode"):
+        run_reports(spark, "weekly", jobs.ledger_table(spark, small_dir), "/nonexistent")
