@@ -105,6 +105,15 @@ _FLAG_SQL = "(type IN ('TRANSFER', 'CASH_OUT') AND amount > 200000 AND newbalanc
 
 FRAUD_FLAGS_SQL = f"SELECT * FROM txn_ledger WHERE {_FLAG_SQL}"
 
+_ROW_JSON = (
+    "CAST(to_json({'step': step, 'type': type, 'amount': amount, 'nameOrig': nameOrig, "
+    "'oldbalanceOrg': oldbalanceOrg, 'newbalanceOrig': newbalanceOrig, 'nameDest': nameDest, "
+    "'oldbalanceDest': oldbalanceDest, 'newbalanceDest': newbalanceDest, 'isFraud': isFraud, "
+    "'isFlaggedFraud': isFlaggedFraud}) AS VARCHAR)"
+)
+
+ALERT_MESSAGES_SQL = f"SELECT nameOrig AS key, {_ROW_JSON} AS value FROM txn_ledger WHERE {_FLAG_SQL}"
+
 FRAUD_BOARD_SQL = f"""
 SELECT type, count(*) AS flagged_count, sum(amount) AS flagged_amount,
        count(*) FILTER (WHERE isFraud = 1) AS labelled_fraud,

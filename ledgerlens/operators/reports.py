@@ -169,6 +169,8 @@ WHERE step BETWEEN (SELECT max(step) FROM txn_ledger) - 167 AND (SELECT max(step
 
 CUSTOMER_ACCOUNTS_SQL = "SELECT * FROM txn_ledger WHERE starts_with(nameOrig, 'C')"
 
+EVENT_TIME_SQL = "SELECT *, to_timestamp(CAST(step AS BIGINT) * 3600) AS event_time FROM txn_ledger"
+
 COMPLIANCE_SUMMARY_SQL = """
 WITH now AS (SELECT max(step) AS m FROM txn_ledger)
 SELECT type,

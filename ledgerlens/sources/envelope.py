@@ -66,13 +66,29 @@ def _typed_member(member: Column, dtype: T.DataType) -> tuple[Column, Column]:
     return value.cast(dtype), bad
 
 
+# For decoding, numeric members are parsed straight to their types (a JSON
+# integer within 32 bits for ints, any JSON number for doubles; anything else
+# becomes null) and only the string members go through a VARIANT, whose JSON
+# type is checked, since a plain string field would accept any token as text.
+DECODE_SCHEMA = "payload struct<" + ", ".join(
+    f"`{n}`: {'variant' if isinstance(t, T.StringType) else t.simpleString()}" for n, t in LEDGER_FIELDS
+) + ">"
+_DECODE_OPTIONS = {"allowNonNumericNumbers": "false"}
+
+
 def decode_envelope(messages: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """The 11 ledger columns of each message's payload (plus ``keep``
     columns of the message), one row per message."""
-    parsed = messages.select(*keep, parsed_payload(F.col("value")).alias("_j"))
-    return parsed.select(
-        *keep, *[_typed_member(F.col(f"_j.payload.{n}"), t)[0].alias(n) for n, t in LEDGER_FIELDS]
+    parsed = messages.select(
+        *keep, F.from_json(F.col("value").cast("string"), DECODE_SCHEMA, _DECODE_OPTIONS).alias("_j")
     )
+    columns = []
+    for n, t in LEDGER_FIELDS:
+        member = F.col(f"_j.payload.{n}")
+        if isinstance(t, T.StringType):
+            member = F.when(F.schema_of_variant(member) == "STRING", F.try_variant_get(member, "$", "string"))
+        columns.append(member.cast(t).alias(n))
+    return parsed.select(*keep, *columns)
 
 
 def decode_reason(value: Column, parsed: Column) -> Column:
@@ -188,6 +204,14 @@ SELECT partition, "offset", "timestamp", reason FROM (
 WHERE reason IS NOT NULL
 """
 
+ENVELOPE_ENCODE_SQL = (
+    "SELECT '{\"schema\":' || '" + SCHEMA_DESCRIPTOR_JSON + "' || ',\"payload\":' || "
+    "CAST(to_json({'step': step, 'type': type, 'amount': amount, 'nameOrig': nameOrig, "
+    "'oldbalanceOrg': oldbalanceOrg, 'newbalanceOrig': newbalanceOrig, 'nameDest': nameDest, "
+    "'oldbalanceDest': oldbalanceDest, 'newbalanceDest': newbalanceDest, 'isFraud': isFraud, "
+    "'isFlaggedFraud': isFlaggedFraud}) AS VARCHAR) || '}' AS value FROM txn_ledger"
+)
+
 MESSAGE_DUPLICATES_SQL = """
 SELECT value, count(*) AS copies,
        arg_min(partition, ("timestamp", partition, "offset")) AS first_partition,

@@ -33,9 +33,13 @@ CHURN_MAX_OFFSETS_PER_TRIGGER = 500
 def process_churn_batch(
     windows: DataFrame, batch_id: int, alerts_topic: Topic, alerts_path: str, rule: ChurnRule = CHURN
 ) -> None:
-    alerts = churn_alerts(windows, rule).persist(StorageLevel.MEMORY_AND_DISK)
+    """Alert on the windows this micro-batch changed. The changed windows
+    are cached once, so the stateful aggregation is not re-run by the
+    count and the two writes."""
+    changed = windows.persist(StorageLevel.MEMORY_AND_DISK)
+    alerts = churn_alerts(changed, rule).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        if alerts.isEmpty():
+        if alerts.count() == 0:
             return
         messages = alerts.select(
             F.lit(None).cast("string").alias("key"), F.to_json(F.struct(*alerts.columns)).alias("value")
@@ -47,6 +51,7 @@ def process_churn_batch(
         append_batch(alerts, alerts_path, batch_id)
     finally:
         alerts.unpersist()
+        changed.unpersist()
 
 
 def start_churn_stream(
