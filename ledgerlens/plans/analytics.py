@@ -71,6 +71,10 @@ def top_senders_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
     return insights.top_senders_by_type(ledger(spark, data_dir))
 
 
+def sender_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
+    return insights.sender_velocity(ledger(spark, data_dir))
+
+
 def ledger_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write clean and rejected rows to separate outputs; return the rejects."""
     clean, rejected = quality.split_rejects(ledger(spark, data_dir))

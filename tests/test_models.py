@@ -1,4 +1,4 @@
-"""Models judged by held-out accuracy."""
+"""Models checked by held-out accuracy."""
 
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F

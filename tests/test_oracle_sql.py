@@ -35,6 +35,7 @@ CASES = [
     (analytics, insights, "amount_outliers"),
     (analytics, insights, "top_destinations"),
     (analytics, insights, "top_senders_by_type"),
+    (analytics, insights, "sender_velocity"),
     (analytics, quality, "ledger_rejects"),
     (analytics, quality, "ledger_quality_report"),
     (analytics, quality, "duplicate_rows"),
