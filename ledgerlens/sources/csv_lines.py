@@ -57,9 +57,10 @@ def _typed(raw: Column, dtype: T.DataType) -> tuple[Column, Column]:
     return raw, F.lit(True)
 
 
-def parse_csv_lines(lines: DataFrame) -> DataFrame:
+def parse_csv_lines(lines: DataFrame, keep_text: bool = False) -> DataFrame:
     """Every non-empty data line with its typed fields and a ``reason`` that
-    is null for accepted lines, ``field_count`` or ``bad_number`` otherwise."""
+    is null for accepted lines, ``field_count`` or ``bad_number`` otherwise
+    (with the line's text as ``line`` when ``keep_text``)."""
     text = lines.select("file", "line_no", _strip_cr(F.col("line")).alias("text"))
     # One row per file: where each ledger column sits in that file's lines.
     header = split_csv_line(F.col("text"))
@@ -71,7 +72,7 @@ def parse_csv_lines(lines: DataFrame) -> DataFrame:
     # Lines are split before the join, so the split runs once per line even
     # when filters on the typed fields are pushed into the join.
     data = text.filter((F.col("line_no") > 1) & (F.col("text") != "")).select(
-        "file", "line_no", split_csv_line(F.col("text")).alias("fields")
+        "file", "line_no", F.col("text").alias("line"), split_csv_line(F.col("text")).alias("fields")
     )
     typed, flags = [], []
     for name, dtype in LEDGER_FIELDS:
@@ -81,13 +82,14 @@ def parse_csv_lines(lines: DataFrame) -> DataFrame:
         typed.append(value.cast(dtype).alias(name))
         flags.append(ok.alias(f"ok_{name}"))
     parsed = data.join(headers, "file").select(
-        "file", "line_no", (F.size("fields") == F.col("n_header")).alias("count_ok"), *typed, *flags
+        "file", "line_no", "line", (F.size("fields") == F.col("n_header")).alias("count_ok"), *typed, *flags
     )
     all_ok = F.lit(True)
     for name in LEDGER_COLUMNS:
         all_ok = all_ok & F.col(f"ok_{name}")
     reason = F.when(~F.col("count_ok"), F.lit("field_count")).when(~all_ok, F.lit("bad_number"))
-    return parsed.select("file", "line_no", *LEDGER_COLUMNS, reason.alias("reason"))
+    text_col = ["line"] if keep_text else []
+    return parsed.select("file", "line_no", *text_col, *LEDGER_COLUMNS, reason.alias("reason"))
 
 
 def csv_ingest(lines: DataFrame) -> DataFrame:
@@ -98,3 +100,32 @@ def csv_ingest(lines: DataFrame) -> DataFrame:
 def csv_rejects(lines: DataFrame) -> DataFrame:
     """Rejected lines with the reason, one row per line number."""
     return parse_csv_lines(lines).filter(F.col("reason").isNotNull()).select("file", "line_no", "reason")
+
+
+def read_csv_files(spark, path: str) -> tuple[DataFrame, DataFrame]:
+    """Headed CSV export files from storage, parsed like the export lines.
+
+    Files are read as text lines in parallel (large files are split), so
+    the header cannot be found by position; it is the line whose fields
+    are exactly the ledger's column names, and it is joined back to the
+    file's other lines by file name. Returns (accepted ledger rows,
+    rejected lines with ``file``, ``line`` and ``reason``).
+    """
+    text = spark.read.text(path).select(
+        F.input_file_name().alias("file"), _strip_cr(F.col("value")).alias("text")
+    )
+    fields = split_csv_line(F.col("text"))
+    names = F.array_sort(fields)
+    is_header = (F.size(fields) == len(LEDGER_COLUMNS)) & (names == F.array_sort(F.array(*map(F.lit, LEDGER_COLUMNS))))
+    marked = text.withColumn("is_header", is_header)
+    # Header lines are numbered 1 and data lines 2 so the shared parser
+    # tells them apart; rejects keep the line text instead of a number.
+    lines = marked.select(
+        "file",
+        F.when(F.col("is_header"), F.lit(1)).otherwise(F.lit(2)).cast("bigint").alias("line_no"),
+        F.col("text").alias("line"),
+    )
+    parsed = parse_csv_lines(lines, keep_text=True)
+    accepted = parsed.filter(F.col("reason").isNull()).select(*LEDGER_COLUMNS)
+    rejected = parsed.filter(F.col("reason").isNotNull()).select("file", "line", "reason")
+    return accepted, rejected

@@ -163,3 +163,15 @@ def test_profile_upsert_equals_latest_over_all(spark, sf_dir):
     expected = profiles.profile_latest(docs).collect()
     assert_same_rows(merged.collect(), expected)
     assert_same_rows(profiles.upsert_profiles(merged, changes).collect(), expected)
+
+
+def test_read_csv_files_binds_each_file_by_its_header(spark, tmp_path):
+    # Made-up export files with different column orders.
+    names = list(LEDGER_COLUMNS)
+    (tmp_path / "a.csv").write_text(",".join(names) + "\r\n" + "5,PAYMENT,10.5,C1,0,0,M1,0,0,0,0\r\n\n")
+    rev = list(reversed(names))
+    (tmp_path / "b.csv").write_text(",".join(rev) + "\n" + "0,0,0,0,M2,0,0,C2,7.25,CASH_OUT,9\n" + "0,0,x\n")
+    accepted, rejected = csv_lines.read_csv_files(spark, str(tmp_path))
+    got = sorted((r.step, r.type, r.amount, r.nameOrig, r.nameDest) for r in accepted.collect())
+    assert got == [(5, "PAYMENT", 10.5, "C1", "M1"), (9, "CASH_OUT", 7.25, "C2", "M2")]
+    assert [(r.line, r.reason) for r in rejected.collect()] == [("0,0,x", "field_count")]
