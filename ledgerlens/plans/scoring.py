@@ -9,7 +9,7 @@ from ledgerlens.operators import reports, scoring
 from ledgerlens.plans.outputs import DATABASE, output_root
 from ledgerlens.plans.reports import ledger
 from ledgerlens.sources.sinks import write_snapshot
-from ledgerlens.sources.tables import read_history, register_table
+from ledgerlens.sources.tables import point_table_at, read_history, register_table
 
 CLV_DDL = (
     "customerId STRING, transaction_volume_score DOUBLE, transaction_frequency_score DOUBLE, "
@@ -33,6 +33,8 @@ def run_clv_job(spark: SparkSession, history: DataFrame, out_dir: str, table: st
     path = f"{out_dir}/clv_scores"
     write_snapshot(scoring.clv_scores(history, now=now), path)
     register_table(spark, table, path, CLV_DDL)
+    # A table left by an earlier deployment may point elsewhere: re-point it.
+    point_table_at(spark, table, path)
     spark.catalog.refreshTable(table)
     return spark.table(table)
 

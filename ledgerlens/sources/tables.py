@@ -75,4 +75,19 @@ def register_table(
         spark.sql(f"MSCK REPAIR TABLE {quoted} ADD PARTITIONS")
 
 
+def table_location(spark: SparkSession, name: str) -> str | None:
+    """The storage location the catalog records for table ``name``."""
+    for row in spark.sql(f"DESCRIBE TABLE EXTENDED {name}").collect():
+        if row["col_name"] == "Location":
+            return row["data_type"]
+    return None
+
+
+def point_table_at(spark: SparkSession, name: str, path: str) -> None:
+    """Make an existing external table read ``path`` if it reads elsewhere."""
+    current = table_location(spark, name)
+    if current is None or current.removeprefix("file:").rstrip("/") != path.removeprefix("file:").rstrip("/"):
+        spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
+
+
 LEDGER_DDL = ", ".join(f"`{n}` {t.simpleString().upper()}" for n, t in LEDGER_FIELDS)
