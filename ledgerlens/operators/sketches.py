@@ -1,10 +1,13 @@
 """Approximate and heavy-hitter summaries with stated error bounds.
 
-Distinct counts use Spark's HyperLogLog++ aggregate at 1% relative standard
-deviation (so a 5% bound is five deviations away); quantiles use Spark's
-Greenwald-Khanna aggregate with accuracy 10,000 (rank error at most n/10,000,
-inside the 1% bound). Both are partial aggregates merged across tasks, so no
-group's values are ever gathered in one place.
+Distinct counts use Apache DataSketches HLL sketches (``hll_sketch_agg``)
+with 2^14 buckets, about 0.8% relative standard error, so a 5% bound is six
+deviations away. The sketch starts as a short list of hashes and only grows
+to its full 16 KiB for groups with thousands of distinct values, so millions
+of small per-sender groups stay small in the partial aggregation. Quantiles
+use Spark's Greenwald-Khanna aggregate with accuracy 10,000 (rank error at
+most n/10,000, inside the 1% bound). All are partial aggregates merged
+across tasks, so no group's values are gathered in one place.
 """
 
 from __future__ import annotations
@@ -14,14 +17,19 @@ from pyspark.sql import functions as F
 
 from ledgerlens.functions.columns import day_of_step
 
-DISTINCT_RSD = 0.01
+HLL_LG_K = 14
 QUANTILE_ACCURACY = 10_000
 
 
-def approx_unique_destinations(tx: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
+def approx_distinct(c: str, lg_k: int = HLL_LG_K) -> F.Column:
+    """Estimated distinct non-null values of column ``c``."""
+    return F.hll_sketch_estimate(F.hll_sketch_agg(c, lg_k))
+
+
+def approx_unique_destinations(tx: DataFrame, lg_k: int = HLL_LG_K) -> DataFrame:
     """Per sender (null is a group), the estimated distinct receivers."""
     return tx.groupBy(F.col("nameOrig").alias("customerId")).agg(
-        F.approx_count_distinct("nameDest", rsd).alias("approx_destinations")
+        approx_distinct("nameDest", lg_k).alias("approx_destinations")
     )
 
 
@@ -54,12 +62,12 @@ def sender_heavy_hitters(tx: DataFrame, share: float = 0.01) -> DataFrame:
     )
 
 
-def approx_daily_active_senders(tx: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
+def approx_daily_active_senders(tx: DataFrame, lg_k: int = HLL_LG_K) -> DataFrame:
     """Per day: exact rows and the estimated distinct senders."""
     return (
         tx.filter(F.col("step").isNotNull() & F.col("nameOrig").isNotNull())
         .groupBy(day_of_step("step").alias("day"))
-        .agg(F.count(F.lit(1)).alias("rows"), F.approx_count_distinct("nameOrig", rsd).alias("approx_senders"))
+        .agg(F.count(F.lit(1)).alias("rows"), approx_distinct("nameOrig", lg_k).alias("approx_senders"))
     )
 
 

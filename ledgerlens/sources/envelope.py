@@ -128,26 +128,35 @@ def decode_rejects(messages: DataFrame) -> DataFrame:
 def message_duplicates(messages: DataFrame) -> DataFrame:
     """Values sent more than once: copies, where the earliest copy sits
     (earliest timestamp, then lowest partition, then lowest offset) and the
-    span of timestamps. Grouped by exact bytes; nulls never repeat."""
-    first = F.min(F.struct("timestamp", "partition", "offset"))
-    return (
-        messages.filter(F.col("value").isNotNull())
-        .groupBy("value")
+    span of timestamps. Nulls never repeat.
+
+    Messages are grouped by the SHA-256 digest of their bytes, so the
+    shuffle carries 32 bytes per message instead of the message; the value
+    bytes are fetched afterwards only for the few repeated digests.
+    """
+    keyed = messages.filter(F.col("value").isNotNull()).withColumn("_digest", F.sha2(F.col("value"), 256))
+    repeated = (
+        keyed.groupBy("_digest")
         .agg(
             F.count(F.lit(1)).alias("copies"),
-            first.alias("_first"),
+            F.min(F.struct("timestamp", "partition", "offset")).alias("_first"),
             F.min("timestamp").alias("first_timestamp"),
             F.max("timestamp").alias("last_timestamp"),
         )
         .filter(F.col("copies") > 1)
-        .select(
-            "value",
-            "copies",
-            F.col("_first.partition").alias("first_partition"),
-            F.col("_first.offset").alias("first_offset"),
-            "first_timestamp",
-            "last_timestamp",
-        )
+    )
+    values = (
+        keyed.join(repeated.select("_digest"), "_digest", "left_semi")
+        .groupBy("_digest")
+        .agg(F.first("value").alias("value"))
+    )
+    return repeated.join(values, "_digest").select(
+        "value",
+        "copies",
+        F.col("_first.partition").alias("first_partition"),
+        F.col("_first.offset").alias("first_offset"),
+        "first_timestamp",
+        "last_timestamp",
     )
 
 
