@@ -14,6 +14,32 @@ from ledgerlens.operators.reports import DORMANCY_REPORT_SQL, _ranked
 from ledgerlens.operators.scoring import CLV_SCORES_SQL, RISK_SCORES_SQL
 
 
+def risk_board_from_scores(scores: DataFrame) -> DataFrame:
+    """``risk_board`` over the one-pass per-sender table: each sender row
+    already carries both its risk tier and its dormancy severity."""
+    return (
+        scores.filter(F.col("risk_tier").isNotNull() | F.col("severity").isNotNull())
+        .groupBy("risk_tier", "severity")
+        .agg(F.count(F.lit(1)).alias("accounts"))
+    )
+
+
+def risk_clv_matrix_from_scores(scores: DataFrame) -> DataFrame:
+    """``risk_clv_matrix`` over the one-pass per-sender table; the null
+    sender matches no risk row, as in a join on the id."""
+    risk = F.when(F.col("customerId").isNotNull(), F.col("risk_tier"))
+    return scores.groupBy(risk.alias("risk_tier"), "clv_tier").agg(
+        F.count(F.lit(1)).alias("accounts"), F.avg("clv_score").alias("avg_clv_score")
+    )
+
+
+def dormant_top_value_from_scores(scores: DataFrame, k: int = 20) -> DataFrame:
+    """``dormant_top_value`` over the one-pass per-sender table."""
+    order = [F.col("clv_score").desc_nulls_last(), F.col("customerId").asc()]
+    top = scores.filter(F.col("severity").isNotNull()).orderBy(*order).limit(k)
+    return _ranked(top, order).select("rank", "customerId", "severity", "inactivity_steps", "clv_score", "clv_tier")
+
+
 def risk_board(risk: DataFrame, dormancy: DataFrame) -> DataFrame:
     """Accounts per (risk tier, dormancy severity); an account in only one
     report has null for the other side."""

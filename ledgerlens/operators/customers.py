@@ -51,6 +51,38 @@ def customer_360(
     )
 
 
+def customer_360_from_scores(profiles: DataFrame, scores: DataFrame, alerts: DataFrame) -> DataFrame:
+    """``customer_360`` from the one-pass per-sender table: one join for
+    all four reports plus one for the churn alert windows."""
+    windows = (
+        alerts.filter(F.col("customerId").isNotNull())
+        .groupBy("customerId")
+        .agg(F.count_distinct("window_start").alias("alert_windows"))
+    )
+    per_sender = scores.filter(F.col("customerId").isNotNull()).select(
+        "customerId", "risk_score", "risk_tier", "clv_score", "clv_tier", "transaction_count", "fraud_count", "severity"
+    )
+    joined = (
+        profiles.select("customerId", "full_name", "segment", "country")
+        .join(per_sender, "customerId", "left")
+        .join(windows, "customerId", "left")
+    )
+    return joined.select(
+        "customerId",
+        "full_name",
+        "segment",
+        "country",
+        "risk_score",
+        "risk_tier",
+        "clv_score",
+        "clv_tier",
+        F.coalesce("transaction_count", F.lit(0).cast("bigint")).alias("transaction_count"),
+        F.coalesce("fraud_count", F.lit(0).cast("bigint")).alias("fraud_count"),
+        "severity",
+        F.coalesce("alert_windows", F.lit(0).cast("bigint")).alias("alert_windows"),
+    )
+
+
 def segment_risk_summary(c360: DataFrame) -> DataFrame:
     return c360.groupBy("segment").agg(
         F.count(F.lit(1)).alias("customers"),

@@ -13,9 +13,9 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.functions.columns import clv_tier, max_normalize, recency_score, risk_tier
+from ledgerlens.functions.columns import clv_tier, dormancy_severity, max_normalize, recency_score, risk_tier
 from ledgerlens.operators.reports import in_trailing_window, latest_step
-from ledgerlens.rules import CLV, RISK, ClvRule, RiskRule
+from ledgerlens.rules import CLV, DORMANCY, RISK, ClvRule, DormancyRule, RiskRule
 
 RISK_FACTORS = (
     "transaction_frequency",
@@ -136,6 +136,90 @@ def clv_scores(tx: DataFrame, rule: ClvRule = CLV, now: int | None = None) -> Da
     return scored.withColumn("clv_score", clv).withColumn("clv_tier", clv_tier(F.col("clv_score"), rule))
 
 
+def sender_scores(
+    tx: DataFrame,
+    now: int | None = None,
+    risk_rule: RiskRule = RISK,
+    clv_rule: ClvRule = CLV,
+    dormancy_rule: DormancyRule = DORMANCY,
+) -> DataFrame:
+    """Every per-sender result in one pass over the ledger.
+
+    One ``groupBy`` on the sender computes the lifetime totals, the labelled
+    frauds and, with conditional aggregates, the trailing-window risk
+    factors; one global aggregate over that table gives all six maxima.
+    The risk score, lifetime value, fraud rate and dormancy severity are
+    then a single projection. Risk columns are null for senders without a
+    window row, severity is null for accounts that are not dormant
+    customers. Views that combine these reports (customer 360, the boards)
+    read this table instead of joining four per-sender tables.
+    """
+    now = latest_step(tx) if now is None else now
+    in_window = F.coalesce(in_trailing_window(now, risk_rule.window_steps), F.lit(False))
+    window_rows = F.count_if(in_window)
+    summary = (
+        tx.groupBy("nameOrig")
+        .agg(
+            F.count(F.lit(1)).alias("transaction_count"),
+            F.sum("amount").alias("total_transaction_amount"),
+            F.count_if(F.col("isFraud") == 1).alias("fraud_count"),
+            F.size(F.collect_set("type")).cast("bigint").alias("distinct_transaction_types"),
+            F.max("step").alias("last_active_step"),
+            window_rows.alias("transaction_frequency"),
+            F.avg(F.when(in_window & (F.col("type") == "TRANSFER"), F.col("amount"))).alias("average_transfer_amount"),
+            F.when(window_rows > 0, F.count_if(in_window & (F.col("type") == "CASH_OUT")) / window_rows).alias(
+                "cash_out_proportion"
+            ),
+            F.count_distinct(F.when(in_window, F.col("nameDest"))).alias("unique_destination_count"),
+        )
+        .withColumnRenamed("nameOrig", "customerId")
+        .persist(StorageLevel.MEMORY_AND_DISK)
+    )
+    active = F.col("transaction_frequency") > 0
+    row = summary.agg(
+        *[F.max(F.when(active, F.col(c))).alias(c) for c in RISK_FACTORS],
+        *[F.max(c).alias(c) for c in CLV_FACTORS],
+    ).first()
+    m = {c: (0 if row is None or row[c] is None else row[c]) for c in RISK_FACTORS + CLV_FACTORS}
+    n1, n2, n3, n4 = (max_normalize(F.col(c), m[c], null_as_zero=True) for c in RISK_FACTORS)
+    raw_risk = (
+        F.lit(risk_rule.w_frequency) * n1
+        + F.lit(risk_rule.w_transfer) * n2
+        + F.lit(risk_rule.w_cash_out) * n3
+        + F.lit(risk_rule.w_destinations) * n4
+    )
+    risk = F.when(active, F.greatest(F.lit(0.0), raw_risk))
+    volume = max_normalize(F.col("total_transaction_amount"), m["total_transaction_amount"], null_as_zero=False)
+    frequency = max_normalize(F.col("transaction_count"), m["transaction_count"], null_as_zero=False)
+    diversity = F.col("distinct_transaction_types") / F.lit(clv_rule.type_universe)
+    recency = recency_score(F.lit(now) - F.col("last_active_step"), clv_rule)
+    clv = (
+        F.lit(clv_rule.w_volume) * volume
+        + F.lit(clv_rule.w_frequency) * frequency
+        + F.lit(clv_rule.w_diversity) * diversity
+        + F.lit(clv_rule.w_recency) * recency
+    )
+    idle = (F.lit(now) - F.col("last_active_step")).cast("int")
+    dormant = (
+        F.col("customerId").startswith(dormancy_rule.prefix)
+        & (F.col("transaction_count") >= dormancy_rule.min_txns)
+        & (idle > dormancy_rule.idle_steps)
+    )
+    return summary.select(
+        "customerId",
+        risk.alias("risk_score"),
+        F.when(active, risk_tier(risk, risk_rule)).alias("risk_tier"),
+        clv.alias("clv_score"),
+        clv_tier(clv, clv_rule).alias("clv_tier"),
+        "transaction_count",
+        F.col("total_transaction_amount").alias("total_amount"),
+        "fraud_count",
+        F.col("last_active_step").cast("int").alias("last_active_step"),
+        F.when(F.coalesce(dormant, F.lit(False)), idle).alias("inactivity_steps"),
+        F.when(F.coalesce(dormant, F.lit(False)), dormancy_severity(idle, dormancy_rule)).alias("severity"),
+    )
+
+
 def top_by_score(scores: DataFrame, score: str, columns: list[str], k: int = 10) -> DataFrame:
     """The ``k`` rows with the highest ``score`` (nulls last), ties broken by
     ``customerId`` ascending (nulls last), ranked 1..k."""

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlens.operators import boards, fraud, insights, quality, reports, scoring
+from ledgerlens.operators import boards, fraud, insights, quality, scoring
 from ledgerlens.plans.outputs import output_root
 from ledgerlens.plans.reports import ledger
 from ledgerlens.sources.sinks import write_snapshot
@@ -97,18 +97,12 @@ def balance_errors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def risk_board(spark: SparkSession, data_dir: str) -> DataFrame:
-    tx = ledger(spark, data_dir)
-    now = reports.latest_step(tx)
-    return boards.risk_board(scoring.risk_scores(tx, now=now), reports.dormancy_report(tx, now=now))
+    return boards.risk_board_from_scores(scoring.sender_scores(ledger(spark, data_dir)))
 
 
 def risk_clv_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    tx = ledger(spark, data_dir)
-    now = reports.latest_step(tx)
-    return boards.risk_clv_matrix(scoring.clv_scores(tx, now=now), scoring.risk_scores(tx, now=now))
+    return boards.risk_clv_matrix_from_scores(scoring.sender_scores(ledger(spark, data_dir)))
 
 
 def dormant_top_value(spark: SparkSession, data_dir: str) -> DataFrame:
-    tx = ledger(spark, data_dir)
-    now = reports.latest_step(tx)
-    return boards.dormant_top_value(reports.dormancy_report(tx, now=now), scoring.clv_scores(tx, now=now))
+    return boards.dormant_top_value_from_scores(scoring.sender_scores(ledger(spark, data_dir)))

@@ -7,7 +7,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.operators import churn, customers, reports, scoring
+from ledgerlens.operators import churn, customers, scoring
 from ledgerlens.plans.outputs import output_root
 from ledgerlens.plans.reports import ledger
 from ledgerlens.session import work_dir
@@ -88,13 +88,9 @@ def profile_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _customer_360(spark: SparkSession, data_dir: str) -> DataFrame:
     tx = ledger(spark, data_dir)
-    now = reports.latest_step(tx)
-    return customers.customer_360(
+    return customers.customer_360_from_scores(
         profiles.profile_latest(profile_documents(spark, data_dir)),
-        scoring.risk_scores(tx, now=now),
-        scoring.clv_scores(tx, now=now),
-        reports.customer_fraud_summary(tx),
-        reports.dormancy_report(tx, now=now),
+        scoring.sender_scores(tx),
         churn.churn_alerts(churn.churn_windows(tx)),
     )
 

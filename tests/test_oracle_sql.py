@@ -52,3 +52,22 @@ def test_job_matches_reference_sql(spark, sf_dir, odd_dir, jobs, sql_module, nam
     for d in (sf_dir, odd_dir):
         got = getattr(jobs, name)(spark, d).collect()
         assert_same_rows(got, duck_rows(sql, d))
+
+
+def test_one_pass_sender_scores_agree_with_each_report(spark, sf_dir, odd_dir):
+    from ledgerlens.operators import reports
+    from ledgerlens.plans.reports import ledger
+
+    for d in (sf_dir, odd_dir):
+        tx = ledger(spark, d)
+        fused = scoring.sender_scores(tx)
+        risk = fused.filter("risk_tier IS NOT NULL").select("customerId", "risk_score", "risk_tier")
+        assert_same_rows(risk.collect(), scoring.risk_scores(tx).collect())
+        clv = fused.select("customerId", "clv_score", "clv_tier")
+        assert_same_rows(clv.collect(), scoring.clv_scores(tx).select("customerId", "clv_score", "clv_tier").collect())
+        dormant = fused.filter("severity IS NOT NULL").select(
+            "customerId", "last_active_step", "transaction_count", "inactivity_steps", "severity"
+        )
+        assert_same_rows(dormant.collect(), reports.dormancy_report(tx).drop("max_dataset_step").collect())
+        fraud_rows = fused.select("customerId", "transaction_count", "total_amount", "fraud_count")
+        assert_same_rows(fraud_rows.collect(), reports.customer_fraud_summary(tx).drop("fraud_rate").collect())
