@@ -92,16 +92,20 @@ def evaluate_fraud_model(model: PipelineModel, tx: DataFrame, after_step: int =
     test = model.transform(transaction_features(rows.filter(F.col("step") > after_step)))
     test = test.select("label", fraud_score(test).alias("score")).persist()
     auc = BinaryClassificationEvaluator(rawPredictionCol="score", labelCol="label").evaluate(test)
-    top = test.orderBy(F.col("score").desc()).limit(100).agg(F.avg("label").alias("precision_at_100"))
+    top = test.orderBy(F.col("score").desc()).limit(100).agg(F.avg("label")).first()[0]
+    test.unpersist()
     counts = rows.agg(
         F.count_if(F.col("step") <= after_step).alias("train_rows"),
         F.count_if(F.col("step") > after_step).alias("test_rows"),
         F.count_if((F.col("step") > after_step) & (F.col("label") == 1)).alias("test_frauds"),
     )
-    result = counts.join(top, how="left").select(
-        "train_rows", "test_rows", "test_frauds", F.lit(float(auc)).alias("auc"), "precision_at_100"
+    return counts.select(
+        "train_rows",
+        "test_rows",
+        "test_frauds",
+        F.lit(float(auc)).alias("auc"),
+        F.lit(top).cast("double").alias("precision_at_100"),
     )
-    return result
 
 
 def score_transactions(model: PipelineModel, rows: DataFrame, keep: tuple[str, ...]) -> DataFrame:
