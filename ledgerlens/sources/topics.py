@@ -94,3 +94,13 @@ def read_topic_stream(
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(topic.path)
+
+
+def publish_transactions(tx: DataFrame, topic: Topic) -> None:
+    """Publish ledger rows to the raw topic as unkeyed envelope messages,
+    with the producer settings of the transaction topic. Every task sends
+    its own rows, so the publish rate grows with the cluster."""
+    from ledgerlens.sources.envelope import encode_envelope
+
+    messages = encode_envelope(tx).select(F.lit(None).cast("binary").alias("key"), "value")
+    publish(messages, topic, PRODUCER_OPTIONS)
