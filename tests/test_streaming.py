@@ -160,3 +160,25 @@ def test_flagged_step_stream_equals_batch_over_restarts(spark):
         _run(start_flagged_step_stream(stream, f"{root}/out", f"{root}/ck", AVAILABLE_NOW))
     got = sorted(tuple(r) for r in spark.read.parquet(f"{root}/out").collect())
     assert got == [(1, 1, 0, 0.0), (5, 3, 2, 600000.0)]
+
+
+def test_churn_stream_alerts_once_and_never_retracts(spark):
+    root = tempfile.mkdtemp(prefix="churn-")
+    topic = MadeUpTopic(spark, f"{root}/in")
+    churn_topic = Topic("txn-churn", folder=root)
+    topic.send([_tx("C3", 13, type="CASH_OUT", amount=5.0, newbalanceOrig=0.0), _tx("C2", 13, amount=20.0)])
+    stream = read_topic_stream(spark, topic.topic, max_files_per_trigger=1)
+    _run(start_churn_stream(stream, churn_topic, f"{root}/alerts", f"{root}/ck", AVAILABLE_NOW))
+    # Later activity clears C3's signals; its earlier alerts stay in the log.
+    topic.send([_tx("C3", 14, amount=1000.0)])
+    stream = read_topic_stream(spark, topic.topic, max_files_per_trigger=1)
+    _run(start_churn_stream(stream, churn_topic, f"{root}/alerts", f"{root}/ck", AVAILABLE_NOW))
+    alerts = spark.read.parquet(f"{root}/alerts").collect()
+    assert sorted((r.batch_id, r.customerId, r.signals) for r in alerts) == [
+        (0, "C3", "LOW_FREQUENCY, LOW_AVG_AMOUNT, CASH_OUT_ONLY"),
+        (0, "C3", "LOW_FREQUENCY, LOW_AVG_AMOUNT, CASH_OUT_ONLY"),
+    ]
+    messages = spark.read.parquet(churn_topic.path)
+    assert messages.filter(F.col("key").isNotNull()).count() == 0
+    parsed = messages.select(F.get_json_object("value", "$.customerId").alias("c")).collect()
+    assert [r.c for r in parsed] == ["C3", "C3"]
