@@ -3,7 +3,7 @@ per-type board and confusion counts, and money-mule candidates."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.columns import fraud_flag, percent
@@ -101,6 +101,38 @@ def mule_candidates(tx: DataFrame, rule: FraudRule = FRAUD, horizon: int = 24) -
     )
 
 
+def receiver_fan_in(tx: DataFrame, horizon: int = 24, min_new_senders: int = 10) -> DataFrame:
+    """Receivers that take money from many first-time senders in a short
+    stretch, a money-mule network signal.
+
+    A sender's first contact with a receiver is its earliest step sending to
+    it. First contacts are counted per (receiver, step) first, so a busy
+    receiver contributes at most one row per hour to the window that counts
+    first contacts in each ``horizon``-step stretch starting at a contact
+    step. Receivers whose peak reaches ``min_new_senders`` are kept, with
+    their total first-time senders and the earliest start of the peak.
+    """
+    contacts = (
+        tx.filter(F.col("nameOrig").isNotNull() & F.col("nameDest").isNotNull() & F.col("step").isNotNull())
+        .groupBy("nameDest", "nameOrig")
+        .agg(F.min("step").alias("first_step"))
+        .groupBy("nameDest", "first_step")
+        .agg(F.count(F.lit(1)).alias("new_senders"))
+    )
+    ahead = Window.partitionBy("nameDest").orderBy("first_step").rangeBetween(0, horizon - 1)
+    windows = contacts.withColumn("in_window", F.sum("new_senders").over(ahead))
+    peak_order = F.struct(F.col("in_window"), -F.col("first_step"))
+    return (
+        windows.groupBy(F.col("nameDest").alias("account"))
+        .agg(
+            F.sum("new_senders").alias("first_time_senders"),
+            F.max("in_window").alias("peak_new_senders"),
+            F.max_by("first_step", peak_order).cast("int").alias("peak_window_start"),
+        )
+        .filter(F.col("peak_new_senders") >= min_new_senders)
+    )
+
+
 _FLAG_SQL = "(type IN ('TRANSFER', 'CASH_OUT') AND amount > 200000 AND newbalanceDest = 0)"
 
 FRAUD_FLAGS_SQL = f"SELECT * FROM txn_ledger WHERE {_FLAG_SQL}"
@@ -144,3 +176,15 @@ SELECT account, count(*) AS flagged_in, count(*) FILTER (WHERE followed) AS foll
        sum(amount) FILTER (WHERE followed) AS amount_in, CAST(min(in_step) FILTER (WHERE followed) AS INTEGER) AS first_step
 FROM marked GROUP BY account HAVING count(*) FILTER (WHERE followed) > 0
 """
+
+RECEIVER_FAN_IN_SQL = """
+WITH c AS (SELECT nameDest, nameOrig, min(step) AS first_step FROM txn_ledger
+           WHERE nameOrig IS NOT NULL AND nameDest IS NOT NULL AND step IS NOT NULL GROUP BY 1, 2),
+p AS (SELECT nameDest, first_step, count(*) AS new_senders FROM c GROUP BY 1, 2),
+w AS (SELECT *, sum(new_senders) OVER (PARTITION BY nameDest ORDER BY first_step
+                                       RANGE BETWEEN CURRENT ROW AND 23 FOLLOWING) AS in_window FROM p)
+SELECT nameDest AS account, CAST(sum(new_senders) AS BIGINT) AS first_time_senders,
+       CAST(max(in_window) AS BIGINT) AS peak_new_senders,
+       CAST(arg_max(first_step, (in_window, -first_step)) AS INTEGER) AS peak_window_start
+FROM w GROUP BY nameDest HAVING max(in_window) >= 10
+"""

@@ -31,6 +31,10 @@ def mule_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     return fraud.mule_candidates(ledger(spark, data_dir))
 
 
+def receiver_fan_in(spark: SparkSession, data_dir: str) -> DataFrame:
+    return fraud.receiver_fan_in(ledger(spark, data_dir))
+
+
 def calendar_day_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return insights.calendar_day_summary(ledger(spark, data_dir))
 

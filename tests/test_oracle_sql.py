@@ -25,6 +25,7 @@ CASES = [
     (analytics, fraud, "fraud_board"),
     (analytics, fraud, "fraud_rule_confusion"),
     (analytics, fraud, "mule_candidates"),
+    (analytics, fraud, "receiver_fan_in"),
     (analytics, insights, "calendar_day_summary"),
     (analytics, insights, "hourly_profile"),
     (analytics, insights, "type_day_rollup"),
