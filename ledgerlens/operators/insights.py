@@ -218,9 +218,9 @@ def top_senders_by_type(tx: DataFrame, k: int = 3) -> DataFrame:
 
 def sender_velocity(tx: DataFrame, lookback: int = 24, ratio: float = 10.0) -> DataFrame:
     """Bursts of sending: (sender, step) pairs whose amount is at least
-    ``ratio`` times the sender's mean hourly amount over the previous
-    ``lookback`` steps, idle hours counting as zero; senders with nothing
-    sent in that stretch are not judged.
+    ``ratio`` times the sender's typical hourly amount over the previous
+    ``lookback`` steps, typical meaning the mean over the hours in which it
+    sent anything; senders silent over that stretch are not judged.
 
     The trailing sums are a range window over per-(sender, step) totals, so
     a sender's window holds at most one row per hour of history, however
@@ -234,12 +234,13 @@ def sender_velocity(tx: DataFrame, lookback: int = 24, ratio: float = 10.0) -> D
     before = Window.partitionBy("nameOrig").orderBy("step").rangeBetween(-lookback, -1)
     trailing = per_step.select(
         "*",
+        F.count(F.lit(1)).over(before).alias("active_steps"),
         F.coalesce(F.sum("rows").over(before), F.lit(0)).alias("trailing_rows"),
         F.coalesce(F.sum("amount").over(before), F.lit(0.0)).alias("trailing_amount"),
     )
-    hourly_mean = F.col("trailing_amount") / F.lit(float(lookback))
+    typical = F.col("trailing_amount") / F.col("active_steps")
     return (
-        trailing.filter((F.col("trailing_amount") > 0) & (F.col("amount") >= F.lit(ratio) * hourly_mean))
+        trailing.filter((F.col("trailing_amount") > 0) & (F.col("amount") >= F.lit(ratio) * typical))
         .select(
             F.col("nameOrig").alias("customerId"),
             F.col("step").cast("int").alias("step"),
@@ -247,7 +248,7 @@ def sender_velocity(tx: DataFrame, lookback: int = 24, ratio: float = 10.0) -> D
             "amount",
             F.col("trailing_rows").cast("bigint").alias("trailing_rows"),
             "trailing_amount",
-            (F.col("amount") / hourly_mean).alias("velocity_ratio"),
+            (F.col("amount") / typical).alias("velocity_ratio"),
         )
     )
 
@@ -343,9 +344,10 @@ SELECT type, rank, nameOrig, total_amount, transaction_count FROM r WHERE rank <
 SENDER_VELOCITY_SQL = """
 WITH p AS (SELECT nameOrig, step, count(*) AS rows, sum(amount) AS amount FROM txn_ledger
            WHERE step IS NOT NULL AND nameOrig IS NOT NULL AND amount IS NOT NULL GROUP BY 1, 2),
-t AS (SELECT *, coalesce(sum(rows) OVER w, 0) AS trailing_rows, coalesce(sum(amount) OVER w, 0.0) AS trailing_amount
+t AS (SELECT *, count(*) OVER w AS active_steps, coalesce(sum(rows) OVER w, 0) AS trailing_rows,
+             coalesce(sum(amount) OVER w, 0.0) AS trailing_amount
       FROM p WINDOW w AS (PARTITION BY nameOrig ORDER BY step RANGE BETWEEN 24 PRECEDING AND 1 PRECEDING))
 SELECT nameOrig AS customerId, CAST(step AS INTEGER) AS step, rows, amount, CAST(trailing_rows AS BIGINT) AS trailing_rows,
-       trailing_amount, amount / (trailing_amount / 24.0) AS velocity_ratio
-FROM t WHERE trailing_amount > 0 AND amount >= 10.0 * (trailing_amount / 24.0)
+       trailing_amount, amount / (trailing_amount / active_steps) AS velocity_ratio
+FROM t WHERE trailing_amount > 0 AND amount >= 10.0 * (trailing_amount / active_steps)
 """
