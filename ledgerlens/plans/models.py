@@ -4,6 +4,7 @@ messages with it, and segment senders."""
 from __future__ import annotations
 
 from pyspark.ml import PipelineModel
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlens.operators import models
@@ -31,7 +32,7 @@ def fraud_model_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     path = model_path(spark)
     try:
         model = PipelineModel.load(path)
-    except Exception:
+    except AnalysisException:  # no model saved yet in this session's outputs
         fraud_classifier(spark, data_dir)
         model = PipelineModel.load(path)
     rows = decode_envelope(messages(spark, data_dir), keep=("partition", "offset"))
