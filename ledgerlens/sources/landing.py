@@ -9,6 +9,7 @@ Rows with a null step land in Spark's default partition folder.
 from __future__ import annotations
 
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -57,7 +58,7 @@ def _partition_spec(step: int | None) -> str:
 
 
 def compact_history(
-    spark: SparkSession, table: str, path: str, target_files_per_step: int = 1
+    spark: SparkSession, table: str, path: str, target_files_per_step: int = 1, catalog_threads: int = 8
 ) -> DataFrame:
     """Rewrite a landed, registered history into few files per step.
 
@@ -80,10 +81,15 @@ def compact_history(
     )
     # One value per step folder: a list bounded by the hours of history.
     steps = [r["step"] for r in current.select("step").distinct().collect()]
-    for step in steps:
+
+    def repoint(step: int | None) -> None:
         folder = f"step={NULL_PARTITION if step is None else step}"
         spark.sql(
             f"ALTER TABLE {table} PARTITION ({_partition_spec(step)}) SET LOCATION '{staging}/{folder}'"
         )
+
+    # Each ALTER is one catalog call; a few run at a time.
+    with ThreadPoolExecutor(max_workers=catalog_threads) as pool:
+        list(pool.map(repoint, steps))
     spark.catalog.refreshTable(table)
     return read_table(spark, table)
