@@ -170,7 +170,7 @@ def amount_outliers(tx: DataFrame, min_rows: int = 5, sigmas: float = 3.0) -> Da
         .filter((F.col("n") >= min_rows) & (F.col("sender_stddev") > 0))
         .drop("n")
     )
-    z = (F.col("amount") - F.col("sender_mean")) / F.col("sender_stddev")
+    z = F.try_divide(F.col("amount") - F.col("sender_mean"), F.col("sender_stddev"))
     return (
         rows.join(stats, "nameOrig")
         .filter(F.col("amount") > F.col("sender_mean") + F.lit(sigmas) * F.col("sender_stddev"))
@@ -238,7 +238,7 @@ def sender_velocity(tx: DataFrame, lookback: int = 24, ratio: float = 10.0) -> D
         F.coalesce(F.sum("rows").over(before), F.lit(0)).alias("trailing_rows"),
         F.coalesce(F.sum("amount").over(before), F.lit(0.0)).alias("trailing_amount"),
     )
-    typical = F.col("trailing_amount") / F.col("active_steps")
+    typical = F.try_divide(F.col("trailing_amount"), F.col("active_steps"))
     return (
         trailing.filter((F.col("trailing_amount") > 0) & (F.col("amount") >= F.lit(ratio) * typical))
         .select(
@@ -248,7 +248,7 @@ def sender_velocity(tx: DataFrame, lookback: int = 24, ratio: float = 10.0) -> D
             "amount",
             F.col("trailing_rows").cast("bigint").alias("trailing_rows"),
             "trailing_amount",
-            (F.col("amount") / typical).alias("velocity_ratio"),
+            F.try_divide(F.col("amount"), typical).alias("velocity_ratio"),
         )
     )
 
