@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.operators import churn, customers, scoring
-from ledgerlens.plans.outputs import output_root
+from ledgerlens.plans.outputs import DATABASE, output_root
 from ledgerlens.plans.reports import ledger
 from ledgerlens.session import work_dir
 from ledgerlens.sources import csv_lines, envelope, profiles
@@ -71,10 +71,13 @@ def transaction_replay(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def profile_latest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the latest profiles as a table keyed by customerId; return it."""
-    path = f"{output_root(spark)}/profile_latest"
-    write_snapshot(profiles.profile_latest(profile_documents(spark, data_dir)), path)
-    return spark.read.parquet(path)
+    """Write the latest profiles as a catalog table bucketed by customerId;
+    return the table."""
+    table = f"{DATABASE}.profile_latest"
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {DATABASE}")
+    latest = profiles.profile_latest(profile_documents(spark, data_dir))
+    profiles.write_profile_table(latest, table, f"{output_root(spark)}/profile_latest")
+    return spark.table(table)
 
 
 def profile_rejects(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -121,6 +121,20 @@ SELECT * FROM r WHERE reason IS NOT NULL
 """
 
 
+def write_profile_table(latest: DataFrame, table: str, path: str, buckets: int = 16) -> None:
+    """Save latest profiles as the external catalog table ``table`` at
+    ``path``, bucketed and sorted by ``customerId`` so joins and lookups on
+    the customer read co-located, pre-sorted files."""
+    (
+        latest.select(*PROFILE_COLUMNS)
+        .write.mode("overwrite")
+        .bucketBy(buckets, "customerId")
+        .sortBy("customerId")
+        .option("path", path)
+        .saveAsTable(table)
+    )
+
+
 def create_profile_table(spark, table: str, root: str, latest: DataFrame) -> DataFrame:
     """Write a first version of the latest-profile table under ``root`` and
     register ``table`` over it (database created if absent)."""
