@@ -15,39 +15,8 @@ from __future__ import annotations
 
 import argparse
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-from ledgerlens.operators import reports
-from ledgerlens.sources.sinks import export_csv, write_snapshot
-from ledgerlens.sources.tables import read_history, read_table
-
-REPORT_MODES = ("compliance", "customer_fraud", "dormancy")
-
-
-def run_reports(spark: SparkSession, mode: str, table: str, out_dir: str) -> DataFrame:
-    """Run one report mode over the ledger catalog table and overwrite its
-    Parquet output (dormancy also exports one headed CSV file). Returns the
-    written report, in the report's order."""
-    tx = read_table(spark, table)
-    out = out_dir.rstrip("/")
-    if mode == "compliance":
-        path = f"{out}/compliance_summary"
-        write_snapshot(reports.compliance_summary(tx), path)
-        return spark.read.parquet(path).orderBy("type")
-    if mode == "customer_fraud":
-        path = f"{out}/customer_fraud_summary"
-        write_snapshot(reports.customer_fraud_summary(tx), path)
-        return spark.read.parquet(path)
-    if mode == "dormancy":
-        path = f"{out}/dormancy_report"
-        report = reports.dormancy_report(tx)
-        write_snapshot(report, path)
-        written = spark.read.parquet(path).orderBy(F.col("inactivity_steps").desc(), F.col("customerId").asc())
-        export_csv(written, f"{out}/dormancy_report_csv")
-        return written
-    raise ValueError(f"unknown report mode {mode!r}; expected one of {', '.join(REPORT_MODES)}")
-
+from ledgerlens.plans.reports import REPORT_MODES, run_reports
+from ledgerlens.sources.tables import read_history
 
 def main(argv: list[str] | None = None) -> None:
     from ledgerlens.session import build_session

@@ -87,7 +87,7 @@ def test_dormancy_mode_writes_parquet_and_one_csv(spark, small_dir):
 
 
 def test_unknown_report_mode_is_rejected(spark, small_dir):
-    from ledgerlens.plans.cli import run_reports
+    from ledgerlens.plans.reports import run_reports
 
     with pytest.raises(ValueError, match="unknown report mode"):
         run_reports(spark, "weekly", jobs.ledger_table(spark, small_dir), "/nonexistent")
