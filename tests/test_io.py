@@ -175,3 +175,13 @@ def test_read_csv_files_binds_each_file_by_its_header(spark, tmp_path):
     got = sorted((r.step, r.type, r.amount, r.nameOrig, r.nameDest) for r in accepted.collect())
     assert got == [(5, "PAYMENT", 10.5, "C1", "M1"), (9, "CASH_OUT", 7.25, "C2", "M2")]
     assert [(r.line, r.reason) for r in rejected.collect()] == [("0,0,x", "field_count")]
+
+
+def test_history_read_recursively_keeps_step_inside_files(spark, small_dir, tmp_path):
+    from ledgerlens.sources.tables import read_history
+
+    tx = spark.read.parquet(f"{small_dir}/txn_ledger.parquet")
+    # Files with the step column inside, in nested folders whose names carry no partition.
+    tx.filter("step < 300").write.parquet(str(tmp_path / "a" / "part1"))
+    tx.filter("step >= 300 OR step IS NULL").write.parquet(str(tmp_path / "b" / "c" / "part2"))
+    assert_same_rows(read_history(spark, str(tmp_path), recursive=True).collect(), tx.collect())
