@@ -40,6 +40,34 @@ def dormant_top_value_from_scores(scores: DataFrame, k: int = 20) -> DataFrame:
     return _ranked(top, order).select("rank", "customerId", "severity", "inactivity_steps", "clv_score", "clv_tier")
 
 
+def churn_value_at_risk(scores: DataFrame, alerts: DataFrame, now: int, steps: int = 168) -> DataFrame:
+    """Lifetime-value tiers against recent churn alerts: per tier, senders,
+    senders with a churn alert in a window starting within the last
+    ``steps`` steps, their share of the tier and the lifetime amount they
+    hold. Points retention work at valuable customers who look like leaving.
+    """
+    since = F.timestamp_seconds(F.lit((now - steps + 1) * 3600))
+    alerted = (
+        alerts.filter(F.col("customerId").isNotNull() & (F.col("window_start") >= since))
+        .select("customerId")
+        .distinct()
+        .withColumn("alerted", F.lit(True))
+    )
+    flagged = F.coalesce(F.col("alerted"), F.lit(False))
+    return (
+        scores.filter(F.col("customerId").isNotNull())
+        .join(alerted, "customerId", "left")
+        .groupBy("clv_tier")
+        .agg(
+            F.count(F.lit(1)).alias("senders"),
+            F.count_if(flagged).alias("alerted_senders"),
+            F.sum(F.when(flagged, F.col("total_amount"))).alias("alerted_amount"),
+        )
+        .withColumn("alerted_share", F.col("alerted_senders") / F.col("senders"))
+        .select("clv_tier", "senders", "alerted_senders", "alerted_share", "alerted_amount")
+    )
+
+
 def risk_board(risk: DataFrame, dormancy: DataFrame) -> DataFrame:
     """Accounts per (risk tier, dormancy severity); an account in only one
     report has null for the other side."""
@@ -91,3 +119,23 @@ DORMANT_TOP_VALUE_SQL = (
     "d.customerId, severity, inactivity_steps, clv_score, clv_tier "
     "FROM d LEFT JOIN c ON d.customerId = c.customerId ORDER BY rank LIMIT 20"
 )
+
+
+def _churn_value_sql() -> str:
+    from ledgerlens.operators.churn import CHURN_ALERTS_SQL
+
+    return (
+        "WITH c AS (" + CLV_SCORES_SQL + "), "
+        "t AS (SELECT nameOrig AS customerId, sum(amount) AS total_amount FROM txn_ledger GROUP BY nameOrig), "
+        "now AS (SELECT max(step) AS m FROM txn_ledger), "
+        "a AS (SELECT DISTINCT customerId FROM (" + CHURN_ALERTS_SQL + "), now "
+        "      WHERE customerId IS NOT NULL AND window_start >= to_timestamp(CAST((now.m - 167) AS BIGINT) * 3600)) "
+        "SELECT c.clv_tier, count(*) AS senders, count(a.customerId) AS alerted_senders, "
+        "CAST(count(a.customerId) AS DOUBLE) / count(*) AS alerted_share, "
+        "sum(t.total_amount) FILTER (WHERE a.customerId IS NOT NULL) AS alerted_amount "
+        "FROM c JOIN t ON c.customerId = t.customerId LEFT JOIN a ON c.customerId = a.customerId "
+        "WHERE c.customerId IS NOT NULL GROUP BY c.clv_tier"
+    )
+
+
+CHURN_VALUE_AT_RISK_SQL = _churn_value_sql()

@@ -5,7 +5,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlens.operators import boards, fraud, insights, quality, scoring
+from ledgerlens.operators import boards, churn, fraud, insights, quality, scoring
+from ledgerlens.operators.reports import latest_step
 from ledgerlens.plans.outputs import output_root
 from ledgerlens.plans.reports import ledger
 from ledgerlens.sources.sinks import write_snapshot
@@ -100,6 +101,13 @@ def balance_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.balance_errors(ledger(spark, data_dir))
 
 
+def churn_value_at_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    tx = ledger(spark, data_dir)
+    now = latest_step(tx)
+    alerts = churn.churn_alerts(churn.churn_windows(tx))
+    return boards.churn_value_at_risk(scoring.sender_scores(tx, now=now), alerts, now)
+
+
 def risk_board(spark: SparkSession, data_dir: str) -> DataFrame:
     return boards.risk_board_from_scores(scoring.sender_scores(ledger(spark, data_dir)))
 

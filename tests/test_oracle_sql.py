@@ -44,6 +44,7 @@ CASES = [
     (analytics, boards, "risk_board"),
     (analytics, boards, "risk_clv_matrix"),
     (analytics, boards, "dormant_top_value"),
+    (analytics, boards, "churn_value_at_risk"),
 ]
 
 
