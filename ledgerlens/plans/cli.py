@@ -17,6 +17,7 @@ import argparse
 
 from ledgerlens.plans.reports import REPORT_MODES, run_reports
 from ledgerlens.sources.tables import read_history
+from ledgerlens.sources.topics import CHURN_TOPIC, FLAGGED_TOPIC, RAW_TOPIC
 
 def main(argv: list[str] | None = None) -> None:
     from ledgerlens.session import build_session
@@ -36,7 +37,7 @@ def main(argv: list[str] | None = None) -> None:
     for name in ("land", "fraud-stream", "churn-stream"):
         p = sub.add_parser(name)
         p.add_argument("--bootstrap", required=True)
-        p.add_argument("--topic", default="txn-raw")
+        p.add_argument("--topic", default=RAW_TOPIC)
         p.add_argument("--checkpoint", required=True)
         p.add_argument("--output")
         p.add_argument("--metrics")
@@ -65,7 +66,7 @@ def main(argv: list[str] | None = None) -> None:
         elif args.job == "fraud-stream":
             from ledgerlens.streaming.fraud import start_fraud_stream
 
-            alerts = Topic("txn-flagged", bootstrap_servers=args.bootstrap)
+            alerts = Topic(FLAGGED_TOPIC, bootstrap_servers=args.bootstrap)
             query = start_fraud_stream(read_topic_stream(spark, raw), alerts, args.metrics, args.checkpoint)
         else:
             from ledgerlens.streaming.churn import (
@@ -77,7 +78,7 @@ def main(argv: list[str] | None = None) -> None:
             stream = read_topic_stream(
                 spark, raw, CHURN_STARTING_OFFSETS, max_offsets_per_trigger=CHURN_MAX_OFFSETS_PER_TRIGGER
             )
-            alerts = Topic("txn-churn", bootstrap_servers=args.bootstrap)
+            alerts = Topic(CHURN_TOPIC, bootstrap_servers=args.bootstrap)
             query = start_churn_stream(stream, alerts, args.alerts, args.checkpoint)
         query.awaitTermination()
 

@@ -14,7 +14,7 @@ from ledgerlens.session import work_dir
 from ledgerlens.sources import csv_lines, envelope, profiles
 from ledgerlens.sources.sinks import write_snapshot
 from ledgerlens.sources.tables import read_parquet_table
-from ledgerlens.sources.topics import Topic, publish_transactions, read_topic
+from ledgerlens.sources.topics import RAW_TOPIC, Topic, publish_transactions, read_topic
 
 
 def messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,7 +65,7 @@ def transaction_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     messages."""
     lines = csv_export_lines(spark, data_dir)
     write_snapshot(csv_lines.csv_rejects(lines), f"{output_root(spark)}/replay_rejects")
-    topic = Topic("txn-raw", folder=work_dir(spark, "replay"))
+    topic = Topic(RAW_TOPIC, folder=work_dir(spark, "replay"))
     publish_transactions(csv_lines.csv_ingest(lines), topic)
     return read_topic(spark, topic).select("key", F.col("value").cast("string").alias("value"))
 

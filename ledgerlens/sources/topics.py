@@ -15,6 +15,12 @@ from pyspark.sql import functions as F
 from ledgerlens.schema import MESSAGE_SCHEMA
 
 
+# Topic names: raw transactions in, fraud alerts and churn alerts out.
+RAW_TOPIC = "txn-raw"
+FLAGGED_TOPIC = "txn-flagged"
+CHURN_TOPIC = "txn-churn"
+
+
 @dataclass(frozen=True)
 class Topic:
     """A named topic. With ``bootstrap_servers`` it is a Kafka topic; with
