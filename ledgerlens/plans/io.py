@@ -106,3 +106,11 @@ def segment_risk_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def profile_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     ids = profile_documents(spark, data_dir).select(profiles.normalized_id().alias("customerId"))
     return customers.profile_coverage(ids, ledger(spark, data_dir))
+
+
+# Reference SQL (DuckDB) for the replay: the envelope of every accepted line.
+TRANSACTION_REPLAY_SQL = (
+    "SELECT CAST(NULL AS BLOB) AS key, value FROM ("
+    + envelope.ENVELOPE_ENCODE_SQL.replace("FROM txn_ledger", "FROM (" + csv_lines.CSV_INGEST_SQL + ")")
+    + ")"
+)

@@ -129,3 +129,46 @@ def read_csv_files(spark, path: str) -> tuple[DataFrame, DataFrame]:
     accepted = parsed.filter(F.col("reason").isNull()).select(*LEDGER_COLUMNS)
     rejected = parsed.filter(F.col("reason").isNotNull()).select("file", "line", "reason")
     return accepted, rejected
+
+
+# Reference SQL (DuckDB) over a view named txn_csv_lines: the same rules with
+# DuckDB's regular expressions and list functions.
+
+def _duck_csv_sql() -> tuple[str, str]:
+    split = (
+        "list_transform(regexp_extract_all(',' || {t}, '" + CSV_FIELD_PATTERN.replace("'", "''") + "', 1), "
+        "lambda f: CASE WHEN length(f) >= 2 AND starts_with(f, '\"') AND ends_with(f, '\"') "
+        "THEN replace(f[2:length(f) - 1], '\"\"', '\"') ELSE f END)"
+    )
+    typed, ok = [], []
+    for name, dtype in LEDGER_FIELDS:
+        raw = f"CASE WHEN list_position(h.header, '{name}') > 0 THEN d.fields[list_position(h.header, '{name}')] END"
+        if isinstance(dtype, T.IntegerType):
+            value = f"CASE WHEN regexp_full_match({raw}, '[+-]?[0-9]+') THEN TRY_CAST({raw} AS INTEGER) END"
+            typed.append(f"{value} AS {name}")
+            ok.append(f"({value}) IS NOT NULL")
+        elif isinstance(dtype, T.DoubleType):
+            value = (
+                f"CASE WHEN regexp_full_match({raw}, '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?') "
+                f"THEN TRY_CAST({raw} AS DOUBLE) END"
+            )
+            typed.append(f"CASE WHEN isfinite({value}) THEN {value} END AS {name}")
+            ok.append(f"coalesce(isfinite({value}), false)")
+        else:
+            typed.append(f"{raw} AS {name}")
+    base = f"""
+WITH text AS (SELECT file, line_no, regexp_replace(line, '\r$', '') AS t FROM txn_csv_lines),
+h AS (SELECT file, {split.format(t='t')} AS header FROM text WHERE line_no = 1),
+d AS (SELECT file, line_no, {split.format(t='t')} AS fields FROM text WHERE line_no > 1 AND t <> ''),
+p AS (
+  SELECT d.file, d.line_no, {', '.join(typed)},
+         CASE WHEN len(d.fields) <> len(h.header) THEN 'field_count'
+              WHEN NOT ({' AND '.join(ok)}) THEN 'bad_number' END AS reason
+  FROM d JOIN h ON d.file = h.file
+)"""
+    ingest = base + " SELECT " + ", ".join(n for n, _ in LEDGER_FIELDS) + " FROM p WHERE reason IS NULL"
+    rejects = base + " SELECT file, line_no, reason FROM p WHERE reason IS NOT NULL"
+    return ingest, rejects
+
+
+CSV_INGEST_SQL, CSV_REJECTS_SQL = _duck_csv_sql()

@@ -14,6 +14,8 @@ from ledgerlens.sources import csv_lines, envelope, profiles
 from tests.compare import assert_same_rows, duck_rows
 
 CASES = [
+    ("csv_ingest", csv_lines.CSV_INGEST_SQL),
+    ("csv_rejects", csv_lines.CSV_REJECTS_SQL),
     ("envelope_decode", envelope.ENVELOPE_DECODE_SQL),
     ("decode_rejects", envelope.DECODE_REJECTS_SQL),
     ("message_duplicates", envelope.MESSAGE_DUPLICATES_SQL),
