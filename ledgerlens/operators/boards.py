@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.operators.reports import DORMANCY_REPORT_SQL, _ranked
+from ledgerlens.operators.reports import DORMANCY_REPORT_SQL, ranked_top
 from ledgerlens.operators.scoring import CLV_SCORES_SQL, RISK_SCORES_SQL
 
 
@@ -37,7 +37,7 @@ def dormant_top_value_from_scores(scores: DataFrame, k: int = 20) -> DataFrame:
     """``dormant_top_value`` over the one-pass per-sender table."""
     order = [F.col("clv_score").desc_nulls_last(), F.col("customerId").asc()]
     top = scores.filter(F.col("severity").isNotNull()).orderBy(*order).limit(k)
-    return _ranked(top, order).select("rank", "customerId", "severity", "inactivity_steps", "clv_score", "clv_tier")
+    return ranked_top(top, order).select("rank", "customerId", "severity", "inactivity_steps", "clv_score", "clv_tier")
 
 
 def churn_value_at_risk(scores: DataFrame, alerts: DataFrame, now: int, steps: int = 168) -> DataFrame:
@@ -96,7 +96,7 @@ def dormant_top_value(dormancy: DataFrame, clv: DataFrame, k: int = 20) -> DataF
     c = clv.select(F.col("customerId").alias("cid"), "clv_score", "clv_tier")
     joined = dormancy.join(c, F.col("customerId") == F.col("cid"), "left")
     order = [F.col("clv_score").desc_nulls_last(), F.col("customerId").asc()]
-    return _ranked(joined.orderBy(*order).limit(k), order).select(
+    return ranked_top(joined.orderBy(*order).limit(k), order).select(
         "rank", "customerId", "severity", "inactivity_steps", "clv_score", "clv_tier"
     )
 

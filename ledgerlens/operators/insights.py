@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.columns import day_of_step, hour_of_day, percent
-from ledgerlens.operators.reports import _ranked
+from ledgerlens.operators.reports import ranked_top
 from ledgerlens.schema import LEDGER_COLUMNS, TRANSACTION_TYPES
 
 
@@ -191,7 +191,7 @@ def top_destinations(tx: DataFrame, k: int = 10) -> DataFrame:
         .filter(F.col("total_received").isNotNull())
     )
     order = [F.col("total_received").desc(), F.col("nameDest").asc()]
-    return _ranked(per.orderBy(*order).limit(k), order).select(
+    return ranked_top(per.orderBy(*order).limit(k), order).select(
         "rank", "nameDest", "total_received", "transfers_in", "distinct_senders"
     )
 

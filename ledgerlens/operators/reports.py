@@ -9,7 +9,7 @@ history.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.columns import dormancy_severity, percent
@@ -99,15 +99,17 @@ def summary_head(summary: DataFrame, k: int = 10) -> DataFrame:
     over those ``k`` rows only.
     """
     order = [F.col("step").asc_nulls_first(), F.col("type").asc_nulls_first()]
-    return _ranked(summary.orderBy(*order).limit(k), order).select(
+    return ranked_top(summary.orderBy(*order).limit(k), order).select(
         "rank", "type", "step", "transaction_volume", "total_amount", "fraud_count"
     )
 
 
-def _ranked(top: DataFrame, order: list[Column]) -> DataFrame:
-    from pyspark.sql import Window
+def ranked_top(top: DataFrame, order: list[Column]) -> DataFrame:
+    """Number the rows of a top-k result 1..k in ``order``.
 
-    # ``top`` is already cut to k rows, so this window sees k rows in total.
+    ``top`` is already cut to k rows by ``orderBy().limit(k)``, so this
+    window sees k rows in total, never the whole table.
+    """
     return top.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int"))
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.columns import clv_tier, dormancy_severity, max_normalize, recency_score, risk_tier
-from ledgerlens.operators.reports import in_trailing_window, latest_step
+from ledgerlens.operators.reports import in_trailing_window, latest_step, ranked_top
 from ledgerlens.rules import CLV, DORMANCY, RISK, ClvRule, DormancyRule, RiskRule
 
 RISK_FACTORS = (
@@ -223,10 +223,8 @@ def sender_scores(
 def top_by_score(scores: DataFrame, score: str, columns: list[str], k: int = 10) -> DataFrame:
     """The ``k`` rows with the highest ``score`` (nulls last), ties broken by
     ``customerId`` ascending (nulls last), ranked 1..k."""
-    from ledgerlens.operators.reports import _ranked
-
     order = [F.col(score).desc_nulls_last(), F.col("customerId").asc_nulls_last()]
-    return _ranked(scores.orderBy(*order).limit(k), order).select("rank", *columns)
+    return ranked_top(scores.orderBy(*order).limit(k), order).select("rank", *columns)
 
 
 def top_risk(scores: DataFrame, k: int = 10) -> DataFrame:
