@@ -30,10 +30,13 @@ def profile_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def envelope_encode(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One ``value`` per row: the descriptor plus the row's 11 fields as ``payload`` (null fields omitted)."""
     return envelope.encode_envelope(ledger(spark, data_dir))
 
 
 def envelope_decode(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 11 ledger columns of each message's payload (plus ``keep`` columns of the message), one
+    row per message."""
     return envelope.decode_envelope(messages(spark, data_dir))
 
 
@@ -45,6 +48,8 @@ def decode_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def message_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Values sent more than once: copies, where the earliest copy sits (earliest timestamp, then
+    lowest partition, then lowest offset) and the span of timestamps. Nulls never repeat."""
     return envelope.message_duplicates(messages(spark, data_dir))
 
 
@@ -56,6 +61,7 @@ def csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def csv_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rejected lines with the reason, one row per line number."""
     return csv_lines.csv_rejects(csv_export_lines(spark, data_dir))
 
 
@@ -81,6 +87,7 @@ def profile_latest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def profile_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents that cannot identify an account or are repeated exports."""
     path = f"{output_root(spark)}/profile_rejects"
     write_snapshot(profiles.profile_rejects(profile_documents(spark, data_dir)), path)
     return spark.read.parquet(path)
@@ -104,6 +111,7 @@ def segment_risk_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def profile_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ids in exactly one of: normalised profile ids, customer senders."""
     ids = profile_documents(spark, data_dir).select(profiles.normalized_id().alias("customerId"))
     return customers.profile_coverage(ids, ledger(spark, data_dir))
 

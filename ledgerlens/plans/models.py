@@ -40,4 +40,7 @@ def fraud_model_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cluster senders by behaviour: lifetime amount, count, type diversity and recency, joined
+    with trailing-window risk factors (zero for senders idle in the window), log-scaled and
+    standardised, with k-means."""
     return models.customer_segments(ledger(spark, data_dir))

@@ -20,14 +20,19 @@ def ledger(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def latest_step(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row, ``max_step``; running it fails with a clear error when no transaction carries a
+    step (an empty or all-null ledger)."""
     return reports.latest_step_frame(ledger(spark, data_dir))
 
 
 def trailing_window(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows of the last ``steps`` steps counted back from the latest step."""
     return reports.trailing_window(ledger(spark, data_dir))
 
 
 def customer_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows sent from customer accounts: ``nameOrig`` starts with ``prefix``, case-sensitive and
+    untrimmed. Pushed to the scan as a prefix filter."""
     return reports.customer_accounts(ledger(spark, data_dir))
 
 
@@ -83,6 +88,7 @@ def daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def summary_head(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first ``k`` summary rows by step, then type (nulls first), ranked."""
     return reports.summary_head(reports.daily_summary(ledger(spark, data_dir)))
 
 

@@ -40,14 +40,18 @@ def run_clv_job(spark: SparkSession, history: DataFrame, out_dir: str, table: st
 
 
 def risk_factors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Four raw factors per sender active in the trailing window."""
     return scoring.risk_factors(ledger(spark, data_dir))
 
 
 def clv_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lifetime totals per sender over all history. Distinct types are counted as stored, so case
+    or spacing variants count separately."""
     return scoring.clv_metrics(ledger(spark, data_dir))
 
 
 def factor_maxima(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row of the maxima that normalise the risk and lifetime factors."""
     tx = ledger(spark, data_dir)
     return scoring.factor_maxima(scoring.risk_factors(tx), scoring.clv_metrics(tx))
 
@@ -63,8 +67,10 @@ def clv_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten senders with the highest risk scores, ranked."""
     return scoring.top_risk(scoring.risk_scores(ledger(spark, data_dir)))
 
 
 def top_clv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten senders with the highest lifetime-value scores, ranked."""
     return scoring.top_clv(scoring.clv_scores(ledger(spark, data_dir)))
