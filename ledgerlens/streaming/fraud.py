@@ -26,6 +26,9 @@ from ledgerlens.streaming.common import Trigger, decoded
 FRAUD_TRIGGER = Trigger(processing_time="10 seconds")
 
 
+METRICS_SCHEMA = "batch_id bigint, total_count bigint, flagged_count bigint, fraud_rate double"
+
+
 def batch_metrics(rows: DataFrame, batch_id: int, rule: FraudRule = FRAUD) -> DataFrame:
     """One row: messages seen, rows flagged and the flagged percentage."""
     counts = rows.agg(
@@ -42,17 +45,21 @@ def batch_metrics(rows: DataFrame, batch_id: int, rule: FraudRule = FRAUD) -> Da
 def process_fraud_batch(
     batch: DataFrame, batch_id: int, alerts: Topic, metrics_path: str, rule: FraudRule = FRAUD
 ) -> None:
-    if batch.isEmpty():
-        return
+    """Count the micro-batch once (which also fills the cache), skip it when
+    empty, publish its flagged rows and append its metrics row."""
     rows = batch.persist(StorageLevel.MEMORY_AND_DISK)
     try:
+        metrics = batch_metrics(rows, batch_id, rule).first()
+        if metrics["total_count"] == 0:
+            return
         flagged = rows.filter(fraud_flag(rule)).select(*LEDGER_COLUMNS)
         messages = to_messages(flagged, key="nameOrig")
         if alerts.bootstrap_servers:
             publish(messages, alerts)
         else:
             append_batch(messages, alerts.path, batch_id)
-        append_batch(batch_metrics(rows, batch_id, rule), metrics_path, batch_id)
+        spark = rows.sparkSession
+        append_batch(spark.createDataFrame([tuple(metrics)], METRICS_SCHEMA), metrics_path, batch_id)
     finally:
         rows.unpersist()
 
