@@ -61,3 +61,18 @@ def test_no_python_and_no_whole_table_window(tx, build):
 def test_top_senders_limit_runs_before_the_shuffle(tx):
     plan = _plan(insights.top_senders_by_type(tx))
     assert "WindowGroupLimit" in plan and "Partial" in plan
+
+
+def test_messages_and_csv_lines_are_parsed_once(spark, small_dir):
+    from ledgerlens.sources import csv_lines, envelope
+
+    messages = spark.read.parquet(f"{small_dir}/txn_messages.parquet")
+    for df in (envelope.decode_envelope(messages), envelope.decode_rejects(messages)):
+        assert _plan(df).count("from_json(") == 1
+    lines = spark.read.parquet(f"{small_dir}/txn_csv_lines.parquet")
+    plan = _plan(csv_lines.csv_rejects(lines)).split("\n")
+    # Data lines are split once, in the projection that names the fields;
+    # the join and the typed projection only refer to the result.
+    splits = [line.count("regexp_extract_all(") for line in plan if " AS fields#" in line]
+    assert splits == [1]
+    assert all("regexp_extract_all(" not in line for line in plan if "BroadcastHashJoin" in line)
