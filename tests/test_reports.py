@@ -45,6 +45,7 @@ def test_latest_step_fails_clearly_on_empty_ledger(spark):
 
 
 def test_dormancy_boundaries(spark):
+    # Made-up accounts on both sides of each dormancy threshold.
     rows = [{"step": 200, "nameOrig": "M0"}]
     for name, n, last in [("C1", 5, 128), ("C2", 5, 127), ("C3", 5, 80), ("C4", 5, 79), ("C5", 4, 79), ("M6", 5, 79)]:
         rows += [{"step": last, "nameOrig": name}] + [{"step": 1, "nameOrig": name}] * (n - 1)
@@ -54,6 +55,7 @@ def test_dormancy_boundaries(spark):
 
 
 def test_compliance_window_bounds(spark):
+    # Made-up rows at the first step inside and the last step outside the window.
     rows = [
         {"step": 200, "type": "TRANSFER", "amount": 300000.0, "isFraud": 1},
         {"step": 33, "type": "TRANSFER", "amount": 250000.0, "isFraud": 1},
