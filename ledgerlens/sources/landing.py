@@ -31,11 +31,16 @@ def bucketed_by_step(tx: DataFrame, buckets_per_step: int) -> DataFrame:
 def land_history(
     tx: DataFrame,
     path: str,
-    buckets_per_step: int = 1,
+    buckets_per_step: int = 16,
     max_records_per_file: int = MAX_RECORDS_PER_FILE,
     mode: str = "append",
 ) -> None:
-    """Write ledger rows under ``path/step=<n>/`` (files hold no step column)."""
+    """Write ledger rows under ``path/step=<n>/`` (files hold no step column).
+
+    Each step is spread over ``buckets_per_step`` tasks, so an hour holding
+    a large share of the rows is written in parallel; adaptive execution
+    merges the buckets of small steps back into few tasks.
+    """
     (
         bucketed_by_step(as_ledger(tx), buckets_per_step)
         .write.mode(mode)
