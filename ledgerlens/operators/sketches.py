@@ -89,3 +89,11 @@ EXACT_DAILY_SENDERS_SQL = """
 SELECT CAST(floor(step / 24) AS INTEGER) AS day, count(*) AS rows, count(DISTINCT nameOrig) AS exact
 FROM txn_ledger WHERE step IS NOT NULL AND nameOrig IS NOT NULL GROUP BY 1
 """
+
+# The heavy hitters are counted exactly, so their result can be stated.
+SENDER_HEAVY_HITTERS_SQL = """
+WITH n AS (SELECT count(*) AS total FROM txn_ledger)
+SELECT nameOrig, count(*) AS approx_rows, CAST(count(*) AS DOUBLE) / any_value(n.total) AS share
+FROM txn_ledger, n WHERE nameOrig IS NOT NULL GROUP BY nameOrig
+HAVING count(*) >= 0.01 * any_value(n.total)
+"""
