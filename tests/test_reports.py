@@ -93,3 +93,12 @@ def test_unknown_report_mode_is_rejected(spark, small_dir):
 
     with pytest.raises(ValueError, match="unknown report mode"):
         run_reports(spark, "weekly", jobs.ledger_table(spark, small_dir), "/nonexistent")
+
+
+def test_command_line_report_mode(spark, small_dir, tmp_path, capsys):
+    from ledgerlens.plans.cli import main
+
+    view = jobs.ledger_table(spark, small_dir)
+    main(["reports", "--mode", "compliance", "--table", view, "--output", str(tmp_path)])
+    assert "window_start_step" in capsys.readouterr().out
+    assert spark.read.parquet(str(tmp_path / "compliance_summary")).count() > 0
