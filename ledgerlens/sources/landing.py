@@ -8,6 +8,7 @@ Rows with a null step land in Spark's default partition folder.
 
 from __future__ import annotations
 
+import re
 import uuid
 from concurrent.futures import ThreadPoolExecutor
 
@@ -67,25 +68,40 @@ def compact_history(
 ) -> DataFrame:
     """Rewrite a landed, registered history into few files per step.
 
-    One Spark job writes a compacted copy of every step under the hidden
-    folder ``path/_compacted-<run>/step=<n>/`` (names starting with ``_`` are
-    skipped by path-based readers). Then each partition of the catalog table
+    Steps already at or under ``target_files_per_step`` files are left
+    alone. One Spark job writes a compacted copy of every other step under
+    the hidden folder ``path/_compacted-<run>/step=<n>/`` (names starting
+    with ``_`` are skipped by path-based readers). Then each partition of the catalog table
     is pointed at its compacted folder with ``ALTER TABLE ... SET LOCATION``,
     one metadata update per step. Readers by table name see every step
     either before or after its rewrite, never missing or doubled; the
     original files stay untouched for path-based readers and for a
     retention job to remove.
     """
-    staging = f"{path.rstrip('/')}/_compacted-{uuid.uuid4().hex[:12]}"
     current = read_table(spark, table)
+    # Only steps holding more files than the target are rewritten, so a
+    # periodic run touches the recently landed hours, not all history. The
+    # file list is the table's own listing, one entry per file.
+    files_per_step: dict[str, int] = {}
+    for f in current.inputFiles():
+        match = re.search(r"/step=([^/]+)/", f)
+        if match:
+            files_per_step[match.group(1)] = files_per_step.get(match.group(1), 0) + 1
+    crowded = [v for v, n in files_per_step.items() if n > target_files_per_step]
+    if not crowded:
+        return current
+    steps: list[int | None] = [None if v == NULL_PARTITION else int(v) for v in crowded]
+    numbered = [v for v in steps if v is not None]
+    chosen = F.col("step").isin(*numbered) if numbered else F.lit(False)
+    if None in steps:
+        chosen = chosen | F.col("step").isNull()
+    staging = f"{path.rstrip('/')}/_compacted-{uuid.uuid4().hex[:12]}"
     (
-        bucketed_by_step(current, target_files_per_step)
+        bucketed_by_step(current.filter(chosen), target_files_per_step)
         .write.option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
         .partitionBy("step")
         .parquet(staging)
     )
-    # One value per step folder: a list bounded by the hours of history.
-    steps = [r["step"] for r in current.select("step").distinct().collect()]
 
     def repoint(step: int | None) -> None:
         folder = f"step={NULL_PARTITION if step is None else step}"
