@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from ledgerlens.llm.common import SPACE, words_of
 
 BUCKETS = 16384
-THRESHOLD = -0.25
+THRESHOLD = -0.08
 
 
 def _after(items: Column, n: int = 1) -> Column:

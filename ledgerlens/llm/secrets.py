@@ -110,7 +110,7 @@ def _running(lengths: Column) -> Column:
     blocks = F.transform(F.sequence(F.lit(0), F.floor(F.size(lengths) / size).cast("int")), lambda b: F.slice(lengths, b * size + 1, size))
     sums = lambda xs: F.aggregate(xs, F.array(F.lit(0)), lambda s, x: F.array_append(s, F.element_at(s, -1) + x))
     inner = F.transform(blocks, sums)
-    starts = sums(F.transform(inner, lambda s: F.element_at(s, -1)))
+    starts = F.slice(sums(F.transform(inner, lambda s: F.element_at(s, -1))), 1, F.size(inner))
     return F.flatten(F.zip_with(F.transform(inner, lambda s: F.slice(s, 1, F.size(s) - 1)), starts, lambda s, at: F.transform(s, lambda x: x + at)))
 
 

@@ -1,7 +1,7 @@
 """Toxicity scores by weak supervision.
 
-Many voters, each a word beginning that labelled toxic rows favour, or a
-pattern, vote on a bounded sample of labelled rows. A generative label model
+Many voters vote on a bounded sample of labelled rows: a lexicon, and
+patterns of word beginnings that toxic rows favour. A generative label model
 estimates each voter's accuracy without looking at the labels again, with
 correlated voters sharing one weight. A linear classifier learns its posterior
 labels and scores all documents.
@@ -39,8 +39,8 @@ def fit(stem_lists, labels, voters: int = 400) -> dict[int, float]:
     flat, row = np.concatenate([np.asarray(x, np.int64) for x in stem_lists]), np.repeat(np.arange(len(y)), sizes)
     pos, neg = np.bincount(flat[y[row]], minlength=SPACE), np.bincount(flat[~y[row]], minlength=SPACE)
     gain = (pos + 0.01) / y.sum() / ((neg + 1) / (~y).sum())
-    strong = np.flatnonzero((pos >= max(2, 0.002 * y.sum())) & (gain > 8))
-    chosen = np.array(sorted(set(strong[np.argsort(-pos[strong] * np.log(gain[strong]), kind="stable")][:voters]) | seeds))
+    strong = np.flatnonzero((pos >= max(3, 0.01 * y.sum())) & (gain > 20 * np.maximum(1, neg)))
+    chosen = np.array(sorted(set(strong[np.argsort(-pos[strong], kind="stable")][:voters]) | seeds))
     votes = np.zeros((len(y), len(chosen)))
     place = np.searchsorted(chosen, flat).clip(max=len(chosen) - 1)
     hit = chosen[place] == flat
@@ -52,7 +52,8 @@ def fit(stem_lists, labels, voters: int = 400) -> dict[int, float]:
     for _ in range(30):
         on = (votes.T @ q + 0.5) / (q.sum() + 1)
         off = (votes.T @ (1 - q) + 0.01) / ((1 - q).sum() + 1)
-        odds = votes @ (share * np.log(on / off)) + (1 - votes) @ (share * np.log((1 - on).clip(1e-6) / (1 - off).clip(1e-6))) + np.log(q.mean() / (1 - q.mean()))
+        # A voter that doesn't fire abstains.
+        odds = votes @ (share * np.log(on / off)).clip(0) + np.log(q.mean() / (1 - q.mean()))
         q = 1 / (1 + np.exp(-odds.clip(-30, 30)))
     x, w = np.c_[votes, np.ones(len(y))], np.zeros(len(chosen) + 1)
     ridge = np.r_[np.full(len(chosen), 0.05), 1e-6]
@@ -65,15 +66,15 @@ def fit(stem_lists, labels, voters: int = 400) -> dict[int, float]:
 def toxicity_scores(docs: DataFrame, labelled: DataFrame, sample: int = 10_000) -> DataFrame:
     """``docs`` plus ``score`` from 0 to 1.
 
-    ``labelled`` (doc_id, toxic, text) may be of any size; the ``sample`` rows with the
-    lowest hash train the model. Null and empty texts get the score of a text in which no voter fires.
+    Of the rows of ``labelled`` (doc_id, toxic), the ``sample`` with the lowest hash
+    train the model. Null and empty texts get the score of a text in which no voter fires.
     """
     @F.pandas_udf("array<int>")
     def stemmed(texts: pd.Series) -> pd.Series:
         return texts.map(stems)
 
-    rows = labelled.filter("toxic is not null").orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
-    train = rows.select("toxic", stemmed("text").alias("stems")).toPandas()
+    chosen = labelled.filter("toxic is not null").select("doc_id", "toxic").orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
+    train = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("toxic", stemmed("text").alias("stems")).toPandas()
     weights = fit(list(train["stems"]), list(train["toxic"] == 1))
 
     @F.pandas_udf("double")
@@ -90,5 +91,5 @@ def document_toxicity(spark, data_dir: str) -> DataFrame:
     docs = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text")
     held = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
     labels = spark.read.parquet(f"{data_dir}/labels.parquet").filter(~held).select("doc_id", "toxic")
-    scored = toxicity_scores(docs, labels.join(docs, "doc_id"))
+    scored = toxicity_scores(docs, labels)
     return scored.select("doc_id", held.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
