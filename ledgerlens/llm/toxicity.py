@@ -47,14 +47,15 @@ def fit(stem_lists, labels, voters: int = 400) -> dict[int, float]:
     votes[row[hit], place[hit]] = 1
     centred = votes - votes.mean(0)
     spread = np.sqrt((centred**2).sum(0)) + 1e-9
-    share = 1 / np.maximum(1, (np.clip(centred.T @ centred / np.outer(spread, spread), 0, 1) ** 2).sum(0))
-    q = np.where(votes.any(1), 0.9, 0.02)  # posterior of toxic
+    share = 1 / np.maximum(1, (np.where((c := centred.T @ centred / np.outer(spread, spread)) > 0.7, c, 0)).sum(0))
+    q = np.where(votes.any(1), 0.9, 0.02)  # posterior of toxic; silence speaks against it
+    prior = np.log(q.mean() / (1 - q.mean()))
     for _ in range(30):
         on = (votes.T @ q + 0.5) / (q.sum() + 1)
         off = (votes.T @ (1 - q) + 0.01) / ((1 - q).sum() + 1)
         # A voter that doesn't fire abstains.
-        odds = votes @ (share * np.log(on / off)).clip(0) + np.log(q.mean() / (1 - q.mean()))
-        q = 1 / (1 + np.exp(-odds.clip(-30, 30)))
+        odds = votes @ (share * np.log(on / off)).clip(0) + prior
+        q = np.where(votes.any(1), 1 / (1 + np.exp(-odds.clip(-30, 30))), 0.02)
     x, w = np.c_[votes, np.ones(len(y))], np.zeros(len(chosen) + 1)
     ridge = np.r_[np.full(len(chosen), 0.05), 1e-6]
     for _ in range(25):
