@@ -2,7 +2,7 @@
 
 Every bit position gets a nonzero code of ``distance + 1`` bits. Each nonzero
 vector v of that length makes one mask, of the positions whose code has an
-even product with v. Any ``distance`` differing bits leave some v orthogonal to all their
+odd product with v. Any ``distance`` differing bits leave some v orthogonal to all their
 codes, so two fingerprints within the distance agree under at least one mask:
 no pair is missed.
 """
@@ -42,7 +42,7 @@ def masks(distance: int) -> list[int]:
     """One signed 64-bit mask for each nonzero vector of distance + 1 bits."""
     top = 1 << (distance + 1)
     code = [1 + i * (top - 1) // BITS if top - 1 > BITS else 1 + i % (top - 1) for i in range(BITS)]
-    found = [sum((bin(code[i] & v).count("1") + 1) % 2 << i for i in range(BITS)) for v in range(1, top)]
+    found = [sum(bin(code[i] & v).count("1") % 2 << i for i in range(BITS)) for v in range(1, top)]
     return [m - (1 << BITS) if m >> (BITS - 1) else m for m in found]
 
 
