@@ -71,7 +71,7 @@ def mule_candidates(tx: DataFrame, rule: FraudRule = FRAUD, horizon: int = 24) -
     """
     inbound = (
         fraud_flags(tx, rule)
-        .filter((F.col("type") == "TRANSFER") & F.col("nameDest").isNotNull() & F.col("step").isNotNull())
+        .filter((F.col("type") == "TRANSFER") & F.col("nameDest").isNotNull())
         .select(F.col("nameDest").alias("account"), F.col("step").alias("in_step"), "amount")
     )
     cash_out_steps = (
@@ -81,6 +81,7 @@ def mule_candidates(tx: DataFrame, rule: FraudRule = FRAUD, horizon: int = 24) -
     )
     followed_steps = (
         inbound.select("account", "in_step")
+        .filter("in_step is not null")
         .distinct()
         .withColumn("out_step", F.explode(F.sequence(F.col("in_step"), F.col("in_step") + F.lit(horizon))))
         .join(cash_out_steps, ["account", "out_step"], "left_semi")
@@ -113,7 +114,7 @@ def receiver_fan_in(tx: DataFrame, horizon: int = 24, min_new_senders: int = 10)
     their total first-time senders and the earliest start of the peak.
     """
     contacts = (
-        tx.filter(F.col("nameOrig").isNotNull() & F.col("nameDest").isNotNull() & F.col("step").isNotNull())
+        tx.filter(F.col("nameOrig").isNotNull() & F.col("nameDest").isNotNull())
         .groupBy("nameDest", "nameOrig")
         .agg(F.min("step").alias("first_step"))
         .groupBy("nameDest", "first_step")
@@ -165,7 +166,7 @@ FROM txn_ledger WHERE isFraud IS NOT NULL GROUP BY type
 MULE_CANDIDATES_SQL = f"""
 WITH inbound AS (
   SELECT nameDest AS account, step AS in_step, amount FROM txn_ledger
-  WHERE {_FLAG_SQL} AND type = 'TRANSFER' AND nameDest IS NOT NULL AND step IS NOT NULL
+  WHERE {_FLAG_SQL} AND type = 'TRANSFER' AND nameDest IS NOT NULL
 ),
 marked AS (
   SELECT i.*, EXISTS (SELECT 1 FROM txn_ledger c WHERE c.nameOrig = i.account AND c.type = 'CASH_OUT'

@@ -91,7 +91,7 @@ def evaluate_fraud_model(model: PipelineModel, tx: DataFrame, after_step: int =
     rows = labelled(tx)
     test = model.transform(transaction_features(rows.filter(F.col("step") > after_step)))
     test = test.select("label", fraud_score(test).alias("score")).persist()
-    auc = BinaryClassificationEvaluator(rawPredictionCol="score", labelCol="label").evaluate(test)
+    auc = BinaryClassificationEvaluator(rawPredictionCol="score", labelCol="label", numBins=0).evaluate(test)
     top = test.orderBy(F.col("score").desc()).limit(100).agg(F.avg("label")).first()[0]
     test.unpersist()
     counts = rows.agg(
@@ -115,6 +115,12 @@ def score_transactions(model: PipelineModel, rows: DataFrame, keep: tuple[str, .
     return scored.select(*keep, score.cast("double").alias("fraud_score"))
 
 
+def _signed_log(name: str):
+    """log(1 + |x|) with the sign of x, so that refunds don't break the scaling."""
+    x = F.coalesce(F.col(name), F.lit(0.0))
+    return F.signum(x) * F.log1p(F.abs(x))
+
+
 def customer_segments(tx: DataFrame, k: int = 5, seed: int = 11) -> DataFrame:
     """Cluster senders by behaviour: lifetime amount, count, type diversity
     and recency, joined with trailing-window risk factors (zero for senders
@@ -126,12 +132,12 @@ def customer_segments(tx: DataFrame, k: int = 5, seed: int = 11) -> DataFrame:
     risk = risk_factors(tx, now=now)
     joined = life.join(risk, "customerId", "left").select(
         "customerId",
-        F.log1p(F.coalesce("total_transaction_amount", F.lit(0.0))).alias("f_amount"),
+        _signed_log("total_transaction_amount").alias("f_amount"),
         F.log1p("transaction_count").alias("f_count"),
         F.col("distinct_transaction_types").cast("double").alias("f_types"),
         F.log1p(F.greatest(F.lit(now) - F.coalesce("last_active_step", F.lit(0)), F.lit(0))).alias("f_idle"),
         F.log1p(F.coalesce("transaction_frequency", F.lit(0))).alias("f_recent"),
-        F.log1p(F.coalesce("average_transfer_amount", F.lit(0.0))).alias("f_transfer"),
+        _signed_log("average_transfer_amount").alias("f_transfer"),
         F.coalesce("cash_out_proportion", F.lit(0.0)).alias("f_cash_out"),
         F.log1p(F.coalesce("unique_destination_count", F.lit(0))).alias("f_destinations"),
     )

@@ -3,18 +3,18 @@
 Both scores normalise per-sender factors by their dataset-wide maxima. The
 maxima come from one aggregate over the per-sender table, whose single row is
 fetched and inlined as literals, so the scoring projection stays a narrow
-per-row expression with no join. The per-sender table is persisted because
+per-row expression with no join. The per-sender table is checkpointed because
 it feeds both the maxima and the scores.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.columns import clv_tier, dormancy_severity, max_normalize, recency_score, risk_tier
 from ledgerlens.operators.reports import in_trailing_window, latest_step, ranked_top
+from ledgerlens.session import checkpointed
 from ledgerlens.rules import CLV, DORMANCY, RISK, ClvRule, DormancyRule, RiskRule
 
 RISK_FACTORS = (
@@ -92,7 +92,7 @@ def risk_scores(tx: DataFrame, rule: RiskRule = RISK, now: int | None = None) ->
     A null factor counts as 0. Only senders with a row in the trailing
     window are scored.
     """
-    factors = risk_factors(tx, rule, now).persist(StorageLevel.MEMORY_AND_DISK)
+    factors = checkpointed(risk_factors(tx, rule, now))
     m = column_maxima(factors, RISK_FACTORS)
     n1, n2, n3, n4 = (max_normalize(F.col(c), m[c], null_as_zero=True) for c in RISK_FACTORS)
     raw = (
@@ -114,7 +114,7 @@ def clv_scores(tx: DataFrame, rule: ClvRule = CLV, now: int | None = None) -> Da
     is null; a null term makes the score null, which is tiered ``At Risk``.
     """
     now = latest_step(tx) if now is None else now
-    metrics = clv_metrics(tx).persist(StorageLevel.MEMORY_AND_DISK)
+    metrics = checkpointed(clv_metrics(tx))
     m = column_maxima(metrics, CLV_FACTORS)
     volume = max_normalize(F.col("total_transaction_amount"), m["total_transaction_amount"], null_as_zero=False)
     frequency = max_normalize(F.col("transaction_count"), m["transaction_count"], null_as_zero=False)
@@ -173,8 +173,8 @@ def sender_scores(
             F.count_distinct(F.when(in_window, F.col("nameDest"))).alias("unique_destination_count"),
         )
         .withColumnRenamed("nameOrig", "customerId")
-        .persist(StorageLevel.MEMORY_AND_DISK)
     )
+    summary = checkpointed(summary)
     active = F.col("transaction_frequency") > 0
     row = summary.agg(
         *[F.max(F.when(active, F.col(c))).alias(c) for c in RISK_FACTORS],

@@ -15,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlens.session import checkpointed
+
 from ledgerlens.functions.columns import day_of_step
 
 HLL_LG_K = 14
@@ -53,7 +55,7 @@ def sender_heavy_hitters(tx: DataFrame, share: float = 0.01) -> DataFrame:
     and used as a literal threshold.
     """
     counts = (
-        tx.groupBy("nameOrig").agg(F.count(F.lit(1)).alias("approx_rows")).persist()
+        checkpointed(tx.groupBy("nameOrig").agg(F.count(F.lit(1)).alias("approx_rows")))
     )
     total = counts.agg(F.sum("approx_rows")).first()[0] or 0
     return (

@@ -3,6 +3,8 @@ messages with it, and segment senders."""
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.ml import PipelineModel
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -14,22 +16,24 @@ from ledgerlens.plans.reports import ledger
 from ledgerlens.sources.envelope import decode_envelope
 
 
-def model_path(spark: SparkSession) -> str:
-    return f"{output_root(spark)}/models/fraud_classifier"
+def model_path(spark: SparkSession, data_dir: str) -> str:
+    """Each ledger has a model of its own."""
+    name = hashlib.sha256(data_dir.encode()).hexdigest()[:16]
+    return f"{output_root(spark)}/models/fraud_classifier-{name}"
 
 
 def fraud_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train on steps up to 600, save the model, report held-out quality."""
     tx = ledger(spark, data_dir)
     model = models.train_fraud_model(tx)
-    model.write().overwrite().save(model_path(spark))
+    model.write().overwrite().save(model_path(spark, data_dir))
     return models.evaluate_fraud_model(model, tx)
 
 
 def fraud_model_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every decoded topic message with the saved model (trained
     first when this session has none)."""
-    path = model_path(spark)
+    path = model_path(spark, data_dir)
     try:
         model = PipelineModel.load(path)
     except AnalysisException:  # no model saved yet in this session's outputs

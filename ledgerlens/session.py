@@ -11,7 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
@@ -62,6 +62,13 @@ def checkpoint_root(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or root
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` written once to the shared checkpoint folder. Unlike a cached
+    frame, it never stands in for a later read of the same files."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint()
+
+
 def work_dir(spark: SparkSession, name: str) -> str:
     """A new, empty folder for one run of job ``name``."""
     root = checkpoint_root(spark)
