@@ -13,7 +13,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.common import SPACE, words_of
+from ledgerlens.llm.common import words_of
 
 BUCKETS = 16384
 THRESHOLD = -0.08
@@ -59,7 +59,10 @@ def quality_rules(docs: DataFrame, ratios: np.ndarray, threshold: float = THRESH
     text, words = F.coalesce(F.col("text"), F.lit("")), F.col("_words")
     lines = F.filter(F.split(text, "\n"), lambda x: x.rlike(r"[^\x20\x09-\x0D]"))
     triples = F.slice(F.arrays_zip(words.alias("a"), _after(words).alias("b"), _after(words, 2).alias("c")), 1, F.greatest(F.size(words) - 2, F.lit(0)))
-    windows = F.sort_array(F.transform(triples, lambda w, i: F.struct(F.xxhash64(w["a"], w["b"], w["c"]).alias("h"), i.alias("i"))))
+    hashes = F.transform(triples, lambda w: F.xxhash64(w["a"], w["b"], w["c"]))
+    # Only texts with a repeated window pay for finding where it stands.
+    repeats = F.size(F.array_distinct(F.col("_hashes"))) < F.size(F.col("_hashes"))
+    windows = F.when(repeats, F.sort_array(F.transform("_hashes", lambda h, i: F.struct(h.alias("h"), i.alias("i")))))
     win, at = F.col("_windows"), F.col("_at")
     before = F.concat(F.array(F.lit(None).cast("struct<h:bigint,i:int>")), win)
     beside = F.arrays_zip(win.alias("x"), before.alias("p"), _after(win).alias("q"))
@@ -71,16 +74,20 @@ def quality_rules(docs: DataFrame, ratios: np.ndarray, threshold: float = THRESH
     )
     table = F.lit(ratios)
     total = F.aggregate(_buckets(words), F.lit(0.0), lambda s, b: s + F.get(table, b))
+    found = F.struct(
+        F.size(words).cast("long").alias("n_words"),
+        F.length(F.array_join(words, "")).cast("long").alias("word_chars"),
+        F.regexp_count(text, F.lit(r"[#*$%&|<>]")).cast("long").alias("n_symbols"),
+        (F.size(lines) - F.size(F.array_distinct(lines))).cast("long").alias("n_dup_lines"),
+        F.coalesce(covered, F.lit(0)).cast("long").alias("n_repeat_words"),
+        (total / F.greatest(2 * F.size(words), F.lit(1))).alias("score"),
+    )
+    # The counts come out of a generator: a filter on the verdict would
+    # otherwise be pushed below them, with a copy of all their work per use.
     counted = (
-        docs.withColumn("_words", words_of(F.col("text"))).withColumn("_windows", windows).withColumn("_at", twice)
-        .withColumn("quality", F.struct(
-            F.size(words).cast("long").alias("n_words"),
-            F.length(F.regexp_replace(text, SPACE, "")).cast("long").alias("word_chars"),
-            F.length(F.regexp_replace(text, r"[^#*$%&|<>]+", "")).cast("long").alias("n_symbols"),
-            (F.size(lines) - F.size(F.array_distinct(lines))).cast("long").alias("n_dup_lines"),
-            covered.alias("n_repeat_words"),
-            (total / F.greatest(2 * F.size(words), F.lit(1))).alias("score"),
-        )).drop("_words", "_windows", "_at")
+        docs.withColumn("_words", words_of(F.col("text"))).withColumn("_hashes", hashes)
+        .withColumn("_windows", windows).withColumn("_at", twice)
+        .withColumn("quality", F.explode(F.array(found))).drop("_words", "_hashes", "_windows", "_at")
     )
     q = F.col("quality")
     failed = (q["n_words"] < 50) | (100 * q["n_repeat_words"] > 50 * q["n_words"])
