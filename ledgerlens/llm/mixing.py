@@ -37,6 +37,20 @@ def source_targets(sizes: DataFrame, weights=WEIGHTS, share: float = 1.5) -> Dat
     return per.select("skey", "source_size", target.alias("target"))
 
 
+def _running_starts(plan: DataFrame) -> DataFrame:
+    """``plan`` plus ``start``: n * rate summed over its source's rows of longer
+    texts. Sums run inside narrow classes of sizes first and then over the
+    classes' totals, so that no task holds a whole source."""
+    plan = plan.withColumn("_class", F.floor(8 * F.log2(F.col("size") + 1)))
+    before = lambda *keys: Window.partitionBy(*keys).rowsBetween(Window.unboundedPreceding, -1)
+    totals = plan.groupBy("skey", "_class").agg(F.sum(F.col("n") * F.col("rate")).alias("_total"))
+    totals = totals.withColumn("_base", F.coalesce(F.sum("_total").over(before("skey").orderBy(F.desc("_class"))), F.lit(0)))
+    inside = F.coalesce(F.sum(F.col("n") * F.col("rate")).over(before("skey", "_class").orderBy(F.desc("size"), "_bin")), F.lit(0))
+    same = F.col("p.skey").eqNullSafe(F.col("t.skey")) & (F.col("p._class") == F.col("t._class"))
+    return plan.withColumn("_inside", inside).alias("p").join(totals.alias("t"), same).select(
+        "p.skey", "p.size", "p._bin", "p.n", "p.source_size", "p.target", "p.rate", (F.col("_base") + F.col("_inside")).alias("start"))
+
+
 def mix(docs: DataFrame, weights=WEIGHTS, share: float = 1.5, rounds: int = 60) -> DataFrame:
     """``docs`` (with ``size``, its words) plus source_size, target and copies.
 
@@ -73,9 +87,8 @@ def mix(docs: DataFrame, weights=WEIGHTS, share: float = 1.5, rounds: int = 60)
             break
     rate = F.when(F.col("target") >= 2 * F.col("source_size"), 2.0).otherwise(2 / (1 + F.exp(-F.col("x") * F.col("h.size") / F.col("unit"))))
     million = F.when(F.col("h.size") == 0, F.lit(1_000_000)).otherwise(F.round(rate * 1_000_000)).cast("long")
-    along = Window.partitionBy("skey").orderBy(F.desc("size"), "_bin").rowsBetween(Window.unboundedPreceding, -1)
     plan = fine.alias("h").join(state.alias("s"), F.col("h.skey").eqNullSafe(F.col("s.skey"))).select("h.*", "source_size", "target", million.alias("rate"))
-    plan = saved(plan.withColumn("start", F.coalesce(F.sum(F.col("n") * F.col("rate")).over(along), F.lit(0))))
+    plan = saved(_running_starts(plan))
     place = F.row_number().over(Window.partitionBy("skey", "size", "_bin").orderBy("_hash", "doc_id"))
     placed = docs.withColumn("_hash", F.xxhash64("doc_id", F.lit(7))).withColumn("_place", place)
     on = (F.col("d.size") == F.col("p.size")) & (F.col("d._bin") == F.col("p._bin")) & F.col("d.skey").eqNullSafe(F.col("p.skey"))
