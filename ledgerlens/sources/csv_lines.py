@@ -17,10 +17,13 @@ from pyspark.sql import types as T
 
 from ledgerlens.schema import LEDGER_COLUMNS, LEDGER_FIELDS
 
-# A comma followed by one CSV field: a quoted run (doubled quotes inside) or
-# anything up to the next comma. Lines get a leading comma before matching,
-# so every match consumes a comma and no match is empty.
-CSV_FIELD_PATTERN = r',("(?:[^"]|"")*"|[^,]*)'
+# A comma followed by one CSV field: a quoted run (doubled quotes inside), if
+# there is one, and anything up to the next comma. Lines get a leading comma
+# before matching, so every match consumes a comma and no match is empty. The
+# possessive quantifiers (*+) make the matcher loop over a quoted run; without
+# them it recurses once per character and long fields overflow its stack.
+QUOTED_RUN = r'"((?:[^"]|"")*+)"'
+CSV_FIELD_PATTERN = r',((?:"(?:[^"]|"")*+")?+[^,]*+)'
 INTEGER_PATTERN = r"^[+-]?[0-9]+$"
 DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
@@ -32,11 +35,12 @@ def _strip_cr(line: Column) -> Column:
 def split_csv_line(line: Column) -> Column:
     """Array of the line's fields, unquoted."""
     raw = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(CSV_FIELD_PATTERN), 1)
+    quoted = f"(?s)^{QUOTED_RUN}(.*)$"
     return F.transform(
         raw,
         lambda f: F.when(
-            f.startswith('"') & f.endswith('"') & (F.length(f) >= 2),
-            F.regexp_replace(f.substr(F.lit(2), F.length(f) - 2), '""', '"'),
+            f.startswith('"') & f.rlike(quoted),
+            F.concat(F.replace(F.regexp_extract(f, quoted, 1), F.lit('""'), F.lit('"')), F.regexp_extract(f, quoted, 2)),
         ).otherwise(f),
     )
 
@@ -136,7 +140,7 @@ def read_csv_files(spark, path: str) -> tuple[DataFrame, DataFrame]:
 
 def _duck_csv_sql() -> tuple[str, str]:
     split = (
-        "list_transform(regexp_extract_all(',' || {t}, '" + CSV_FIELD_PATTERN.replace("'", "''") + "', 1), "
+        "list_transform(regexp_extract_all(',' || {t}, '" + r',("(?:[^"]|"")*"|[^,]*)' + "', 1), "
         "lambda f: CASE WHEN length(f) >= 2 AND starts_with(f, '\"') AND ends_with(f, '\"') "
         "THEN replace(f[2:length(f) - 1], '\"\"', '\"') ELSE f END)"
     )

@@ -39,14 +39,27 @@ def encode_envelope(tx: DataFrame) -> DataFrame:
 
 
 # The payload's members are parsed into VARIANTs, so each keeps its JSON type.
+_STRICT = {"allowSingleQuotes": "false"}
 PAYLOAD_SCHEMA = "payload struct<" + ", ".join(f"`{n}`: variant" for n, _ in LEDGER_FIELDS) + ">"
 
 
+def one_json_text(value: Column) -> Column:
+    """The message as text, or null unless it is valid UTF-8 and one JSON value.
+
+    The JSON parser stops at the end of the first value. As an array's first
+    element, followed by a second one, a value with anything after it gives
+    an array of another length or none.
+    """
+    text = value.cast("string")
+    alone = F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]"))) == 2
+    return F.when(F.is_valid_utf8(text) & alone, text)
+
+
 def parsed_payload(value: Column) -> Column:
     """The message value parsed once: a struct whose ``payload`` holds the
     11 members as VARIANTs. ``payload`` is null when the value is not JSON,
     is not an object, or has no payload object."""
-    return F.from_json(value.cast("string"), PAYLOAD_SCHEMA)
+    return F.from_json(one_json_text(value), PAYLOAD_SCHEMA, _STRICT)
 
 
 def _typed_member(member: Column, dtype: T.DataType) -> tuple[Column, Column]:
@@ -73,14 +86,14 @@ def _typed_member(member: Column, dtype: T.DataType) -> tuple[Column, Column]:
 DECODE_SCHEMA = "payload struct<" + ", ".join(
     f"`{n}`: {'variant' if isinstance(t, T.StringType) else t.simpleString()}" for n, t in LEDGER_FIELDS
 ) + ">"
-_DECODE_OPTIONS = {"allowNonNumericNumbers": "false"}
+_DECODE_OPTIONS = _STRICT | {"allowNonNumericNumbers": "false"}
 
 
 def decode_envelope(messages: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """The 11 ledger columns of each message's payload (plus ``keep``
     columns of the message), one row per message."""
     parsed = messages.select(
-        *keep, F.from_json(F.col("value").cast("string"), DECODE_SCHEMA, _DECODE_OPTIONS).alias("_j")
+        *keep, F.from_json(one_json_text(F.col("value")), DECODE_SCHEMA, _DECODE_OPTIONS).alias("_j")
     )
     columns = []
     for n, t in LEDGER_FIELDS:
@@ -99,7 +112,7 @@ def decode_reason(value: Column, parsed: Column) -> Column:
     """
     payload = parsed.getField("payload")
     is_object = F.coalesce(
-        F.schema_of_variant(F.try_parse_json(value.cast("string"))).startswith("OBJECT"), F.lit(False)
+        F.schema_of_variant(F.try_parse_json(one_json_text(value))).startswith("OBJECT"), F.lit(False)
     )
     any_bad = F.lit(False)
     for n, t in LEDGER_FIELDS:

@@ -187,3 +187,24 @@ def test_history_read_recursively_keeps_step_inside_files(spark, small_dir, tmp_
     tx.filter("step < 300").write.parquet(str(tmp_path / "a" / "part1"))
     tx.filter("step >= 300 OR step IS NULL").write.parquet(str(tmp_path / "b" / "c" / "part2"))
     assert_same_rows(read_history(spark, str(tmp_path), recursive=True).collect(), tx.collect())
+
+
+def test_only_a_whole_json_object_decodes(spark):
+    # Made-up messages: one good value, then the same with something wrong around it.
+    good = '{"schema": 1, "payload": {"step": 1, "type": "DEBIT"}}'
+    wrong = [good + " x", good + good, f"{good},{good}", good + "] x", good.replace('"', "'")]
+    values = [good.encode(), *(w.encode() for w in wrong), good.replace("DEBIT", "\xff").encode("latin-1")]
+    messages = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "i int, value binary")
+    steps = {r.i: r.step for r in envelope.decode_envelope(messages, keep=("i",)).collect()}
+    assert steps == {i: 1 if i == 0 else None for i in range(len(values))}
+    value = F.col("value")
+    reasons = messages.select("i", envelope.decode_reason(value, envelope.parsed_payload(value)).alias("r")).collect()
+    assert {r.i: r.r for r in reasons} == {i: None if i == 0 else "not_json" for i in range(len(values))}
+
+
+def test_long_quoted_csv_fields(spark):
+    # Made-up lines with very long quoted fields and text after a closing quote.
+    lines = ['"' + "k" * 100_000 + '",z', '"' + 'k""' * 50_000 + '",z', '"q"rest,2']
+    rows = spark.createDataFrame([(x,) for x in lines], "line string")
+    for r in rows.select("line", csv_lines.split_csv_line(F.col("line")).alias("fields")).collect():
+        assert r.fields == next(csv.reader([r.line]))
