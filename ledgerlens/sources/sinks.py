@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 
 
 def write_snapshot(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> None:
@@ -29,3 +30,15 @@ def append_batch(df: DataFrame, path: str, batch_id: int) -> None:
     appending a second copy, so the log holds each batch once.
     """
     df.write.mode("overwrite").parquet(f"{path.rstrip('/')}/batch_id={batch_id}")
+
+
+def read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """What ``append_batch`` has written to ``path``, with the columns of
+    ``schema``; no rows when no batch has had any to write."""
+    empty = spark.createDataFrame([], schema)
+    try:
+        return spark.read.parquet(path).to(empty.schema)
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return empty

@@ -29,6 +29,13 @@ CHURN_TRIGGER = Trigger(processing_time="30 seconds")
 CHURN_STARTING_OFFSETS = "latest"
 CHURN_MAX_OFFSETS_PER_TRIGGER = 500
 
+# Columns of the logs that the churn alerts and the late-row report append to.
+ALERT_LOG = "customerId string, window_start timestamp, window_end timestamp, signals string, signal_count int"
+LATE_ROW_LOG = (
+    "batch_id bigint, partition int, offset bigint, timestamp timestamp, customerId string, step int, "
+    "event_time timestamp, watermark timestamp"
+)
+
 
 def process_churn_batch(
     windows: DataFrame, batch_id: int, alerts_topic: Topic, alerts_path: str, rule: ChurnRule = CHURN
