@@ -18,7 +18,7 @@ def saved(df: DataFrame) -> DataFrame:
 
 def words_of(text: Column) -> Column:
     """The words between white space; null and empty texts have none."""
-    return F.filter(F.split(F.coalesce(text, F.lit("")), SPACE), lambda w: w != "")
+    return F.array_remove(F.split(F.coalesce(text, F.lit("")), SPACE), "")
 
 
 def components(links: DataFrame) -> DataFrame:

@@ -9,13 +9,15 @@ of its buckets, and every document below one fixed threshold is rejected.
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.common import words_of
 
-BUCKETS = 16384
+BUCKETS = 16384  # a power of two
 THRESHOLD = -0.08
 
 
@@ -24,10 +26,10 @@ def _after(items: Column, n: int = 1) -> Column:
     return F.slice(items, n + 1, F.size(items))
 
 
-def _buckets(words: Column) -> Column:
-    one = F.transform(words, lambda w: F.pmod(F.xxhash64(w), F.lit(BUCKETS)).cast("int"))
-    two = F.zip_with(words, _after(words), lambda a, b: F.pmod(F.xxhash64(a, b), F.lit(BUCKETS)).cast("int"))
-    return F.concat(one, two)
+def _bucket(*hashes: Column) -> Column:
+    """The bucket of a word, or of neighbouring words, by their hashes."""
+    whole = hashes[0] if len(hashes) == 1 else F.xxhash64(*hashes)
+    return whole.bitwiseAND(F.lit(BUCKETS - 1)).cast("int")
 
 
 def fit_ratios(docs: DataFrame, trusted: DataFrame) -> np.ndarray:
@@ -35,10 +37,12 @@ def fit_ratios(docs: DataFrame, trusted: DataFrame) -> np.ndarray:
     whose ``doc_id`` is in ``trusted``. Only the fixed-size table of bucket
     counts reaches the Spark driver. No trusted rows: all ratios are 0."""
     known = trusted.select("doc_id").distinct().withColumn("_trusted", F.lit(1))
-    rows = docs.select("doc_id", words_of(F.col("text")).alias("_words")).join(known, "doc_id", "left")
+    rows = docs.select("doc_id", "text").join(known, "doc_id", "left").select("_trusted", words_of(F.col("text")).alias("_words"))
+    near = rows.select("_trusted", F.explode(F.arrays_zip(F.col("_words").alias("a"), _after(F.col("_words")).alias("b"))).alias("x"))
+    one, two = F.xxhash64("x.a"), F.xxhash64("x.b")
     counts = (
-        rows.select("_trusted", F.explode(_buckets(F.col("_words"))).alias("bucket"))
-        .groupBy("bucket").agg(F.count(F.lit(1)).alias("n"), F.count("_trusted").alias("t")).collect()
+        near.select("_trusted", F.explode(F.array(_bucket(one), F.when(F.col("x.b").isNotNull(), _bucket(one, two)))).alias("bucket"))
+        .filter("bucket is not null").groupBy("bucket").agg(F.count(F.lit(1)).alias("n"), F.count("_trusted").alias("t")).collect()
     )
     raw, good = np.ones(BUCKETS), np.ones(BUCKETS)
     for r in counts:
@@ -57,8 +61,10 @@ def quality_rules(docs: DataFrame, ratios: np.ndarray, threshold: float = THRESH
     itself, so repeated rows get equal verdicts and other columns don't matter.
     """
     text, words = F.coalesce(F.col("text"), F.lit("")), F.col("_words")
+    solid = reduce(lambda t, c: F.replace(t, F.lit(c), F.lit("")), " \t\n\x0b\x0c\r", text)
     lines = F.filter(F.split(text, "\n"), lambda x: x.rlike(r"[^\x20\x09-\x0D]"))
-    triples = F.slice(F.arrays_zip(words.alias("a"), _after(words).alias("b"), _after(words, 2).alias("c")), 1, F.greatest(F.size(words) - 2, F.lit(0)))
+    near = F.arrays_zip(words.alias("a"), _after(words).alias("b"), _after(words, 2).alias("c"))
+    triples = F.slice(near, 1, F.greatest(F.size(words) - 2, F.lit(0)))
     hashes = F.transform(triples, lambda w: F.xxhash64(w["a"], w["b"], w["c"]))
     # Only texts with a repeated window pay for finding where it stands.
     repeats = F.size(F.array_distinct(F.col("_hashes"))) < F.size(F.col("_hashes"))
@@ -73,10 +79,11 @@ def quality_rules(docs: DataFrame, ratios: np.ndarray, threshold: float = THRESH
         F.lit(0).cast("long"), lambda s, x: s + x,
     )
     table = F.lit(ratios)
-    total = F.aggregate(_buckets(words), F.lit(0.0), lambda s, b: s + F.get(table, b))
+    pair = lambda x: F.when(x["b"].isNull(), 0.0).otherwise(F.get(table, _bucket(x["a"], x["b"])))
+    total = F.aggregate(F.arrays_zip(words.alias("a"), _after(words).alias("b")), F.lit(0.0), lambda s, x: s + F.get(table, _bucket(x["a"])) + pair(x))
     found = F.struct(
         F.size(words).cast("long").alias("n_words"),
-        F.length(F.array_join(words, "")).cast("long").alias("word_chars"),
+        F.length(solid).cast("long").alias("word_chars"),
         F.regexp_count(text, F.lit(r"[#*$%&|<>]")).cast("long").alias("n_symbols"),
         (F.size(lines) - F.size(F.array_distinct(lines))).cast("long").alias("n_dup_lines"),
         F.coalesce(covered, F.lit(0)).cast("long").alias("n_repeat_words"),
@@ -85,7 +92,7 @@ def quality_rules(docs: DataFrame, ratios: np.ndarray, threshold: float = THRESH
     # The counts come out of a generator: a filter on the verdict would
     # otherwise be pushed below them, with a copy of all their work per use.
     counted = (
-        docs.withColumn("_words", words_of(F.col("text"))).withColumn("_hashes", hashes)
+        docs.withColumn("_words", F.transform(words_of(F.col("text")), lambda w: F.xxhash64(w))).withColumn("_hashes", hashes)
         .withColumn("_windows", windows).withColumn("_at", twice)
         .withColumn("quality", F.explode(F.array(found))).drop("_words", "_hashes", "_windows", "_at")
     )
