@@ -39,9 +39,10 @@ class Pieces:
         self.scores = {self.names[i]: model.get_score(i) for i in plain}
         self.bytes = {int(self.names[i][3:5], 16): i for i in range(len(self.names)) if model.is_byte(i)}
         self.values = {i: b for b, i in self.bytes.items()}
+        self.shown = [None if i in self.values else name for i, name in enumerate(self.names)]
         self.longest = max(map(len, self.ids))
         self.words: dict[str, list[int]] = {}
-        self.fits = lru_cache(1_000_000)(self._fits)
+        self.fits = lru_cache(250_000)(self._fits)
 
     def _fits(self, a: str, b: str) -> bool:
         """Whether merging the letters of a + b, best score and then leftmost first, gives a and b."""
@@ -55,14 +56,17 @@ class Pieces:
 
     def learn(self, words: set[str]) -> None:
         """Encodes new words in sorted order."""
+        ids, fits, longest = self.ids, self.fits, self.longest
         before, last = "", [""]  # last[i]: the piece that ends after i letters
         for word in sorted(words):
-            same = len(os.path.commonprefix([before, word]))
+            same, most = 0, min(len(before), len(word))
+            while same < most and before[same] == word[same]:
+                same += 1
             del last[same + 1 :]
             for end in range(same + 1, len(word) + 1):
-                for start in range(max(0, end - self.longest), end):
+                for start in range(max(0, end - longest), end):
                     piece = word[start:end]
-                    if piece in self.ids and (start == 0 or last[start] not in self.ids or self.fits(last[start], piece)):
+                    if piece in ids and (start == 0 or last[start] not in ids or fits(last[start], piece)):
                         break
                 last.append(piece)  # a single letter that is no piece goes to bytes
             found, end = [], len(word)
@@ -81,8 +85,17 @@ class Pieces:
         return [[i for w in ws for i in self.words[w]] for ws in split]
 
     def decode(self, ids) -> str:
-        out = b"".join(bytes([self.values[i]]) if i in self.values else self.names[i].encode() for i in ids)
-        return out.decode(errors="replace").replace(MARK, " ")[1:]
+        try:
+            out = "".join(map(self.shown.__getitem__, ids))
+        except TypeError:  # some ids stand for single bytes
+            out = b"".join(bytes([self.values[i]]) if i in self.values else self.names[i].encode() for i in ids).decode(errors="replace")
+        return out.replace(MARK, " ")[1:]
+
+
+@lru_cache(1)
+def _coder(proto: bytes) -> Pieces:
+    """One per Python process, so that later tasks know the words of earlier ones."""
+    return Pieces(proto)
 
 
 def _model(spark, path: str | None):
@@ -100,7 +113,7 @@ def encode_pieces(docs: DataFrame, model_path: str | None = None) -> DataFrame:
 
     @F.pandas_udf("struct<pieces:array<int>,exact:boolean>")
     def coded(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        pieces = Pieces(proto.value)
+        pieces = _coder(proto.value)
         for texts in batches:
             rows = []
             for i in range(0, len(texts), 256):
@@ -117,7 +130,7 @@ def decode_pieces(coded: DataFrame, model_path: str | None = None) -> DataFrame:
 
     @F.pandas_udf("string")
     def texts(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        pieces = Pieces(proto.value)
+        pieces = _coder(proto.value)
         for ids in batches:
             yield ids.map(lambda x: None if x is None else pieces.decode(x))
 
