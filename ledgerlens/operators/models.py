@@ -87,12 +87,13 @@ def train_fraud_model(tx: DataFrame, until_step: int = TRAIN_UNTIL_STEP) -> Pipe
 
 def evaluate_fraud_model(model: PipelineModel, tx: DataFrame, after_step: int = TRAIN_UNTIL_STEP) -> DataFrame:
     """One row: train and test sizes, test frauds, ROC AUC (ties counted
-    half) and the share of frauds among the 100 highest-scored test rows."""
+    half) and the share of frauds among the 100 highest-scored test rows.
+    Where rows tie for the last places, frauds come last."""
     rows = labelled(tx)
     test = model.transform(transaction_features(rows.filter(F.col("step") > after_step)))
     test = test.select("label", fraud_score(test).alias("score")).persist()
     auc = BinaryClassificationEvaluator(rawPredictionCol="score", labelCol="label", numBins=0).evaluate(test)
-    top = test.orderBy(F.col("score").desc()).limit(100).agg(F.avg("label")).first()[0]
+    top = test.orderBy(F.col("score").desc(), "label").limit(100).agg(F.avg("label")).first()[0]
     test.unpersist()
     counts = rows.agg(
         F.count_if(F.col("step") <= after_step).alias("train_rows"),

@@ -3,6 +3,7 @@
     python -m ledgerlens.plans.cli reports --mode compliance --table db.transactions --output /out
     python -m ledgerlens.plans.cli risk --history /landed --output /out
     python -m ledgerlens.plans.cli clv --history /landed --output /out --table db.customer_clv
+    python -m ledgerlens.plans.cli publish --csv /exports --rejects /out/rejects --bootstrap host:9092
     python -m ledgerlens.plans.cli land --bootstrap host:9092 --output /landed --checkpoint /ck
     python -m ledgerlens.plans.cli fraud-stream --bootstrap host:9092 --metrics /out/m --checkpoint /ck
     python -m ledgerlens.plans.cli churn-stream --bootstrap host:9092 --alerts /out/a --checkpoint /ck
@@ -18,6 +19,8 @@ import argparse
 from ledgerlens.plans.reports import REPORT_MODES, run_reports
 from ledgerlens.sources.tables import read_history
 from ledgerlens.sources.topics import CHURN_TOPIC, FLAGGED_TOPIC, RAW_TOPIC
+from ledgerlens.streaming.churn import CHURN_MAX_OFFSETS_PER_TRIGGER, CHURN_STARTING_OFFSETS
+
 
 def main(argv: list[str] | None = None) -> None:
     from ledgerlens.session import build_session
@@ -34,6 +37,11 @@ def main(argv: list[str] | None = None) -> None:
         p.add_argument("--output", required=True)
         if name == "clv":
             p.add_argument("--table", required=True)
+    p = sub.add_parser("publish")
+    p.add_argument("--csv", required=True)
+    p.add_argument("--rejects", required=True)
+    p.add_argument("--bootstrap", required=True)
+    p.add_argument("--topic", default=RAW_TOPIC)
     for name in ("land", "fraud-stream", "churn-stream"):
         p = sub.add_parser(name)
         p.add_argument("--bootstrap", required=True)
@@ -42,6 +50,9 @@ def main(argv: list[str] | None = None) -> None:
         p.add_argument("--output")
         p.add_argument("--metrics")
         p.add_argument("--alerts")
+        if name == "churn-stream":
+            p.add_argument("--starting-offsets", default=CHURN_STARTING_OFFSETS)
+            p.add_argument("--max-offsets", type=int, default=CHURN_MAX_OFFSETS_PER_TRIGGER)
     args = parser.parse_args(argv)
     spark = build_session(f"ledgerlens-{args.job}")
 
@@ -55,6 +66,11 @@ def main(argv: list[str] | None = None) -> None:
         from ledgerlens.plans.scoring import run_clv_job
 
         run_clv_job(spark, read_history(spark, args.history), args.output, args.table).show(10)
+    elif args.job == "publish":
+        from ledgerlens.plans.io import run_publish_job
+        from ledgerlens.sources.topics import Topic
+
+        run_publish_job(spark, args.csv, Topic(args.topic, bootstrap_servers=args.bootstrap), args.rejects)
     else:
         from ledgerlens.sources.topics import Topic, read_topic_stream
 
@@ -69,15 +85,9 @@ def main(argv: list[str] | None = None) -> None:
             alerts = Topic(FLAGGED_TOPIC, bootstrap_servers=args.bootstrap)
             query = start_fraud_stream(read_topic_stream(spark, raw), alerts, args.metrics, args.checkpoint)
         else:
-            from ledgerlens.streaming.churn import (
-                CHURN_MAX_OFFSETS_PER_TRIGGER,
-                CHURN_STARTING_OFFSETS,
-                start_churn_stream,
-            )
-
-            stream = read_topic_stream(
-                spark, raw, CHURN_STARTING_OFFSETS, max_offsets_per_trigger=CHURN_MAX_OFFSETS_PER_TRIGGER
-            )
+            from ledgerlens.streaming.churn import start_churn_stream
+
+            stream = read_topic_stream(spark, raw, args.starting_offsets, max_offsets_per_trigger=args.max_offsets)
             alerts = Topic(CHURN_TOPIC, bootstrap_servers=args.bootstrap)
             query = start_churn_stream(stream, alerts, args.alerts, args.checkpoint)
         query.awaitTermination()

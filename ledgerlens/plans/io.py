@@ -122,3 +122,11 @@ TRANSACTION_REPLAY_SQL = (
     + envelope.ENVELOPE_ENCODE_SQL.replace("FROM txn_ledger", "FROM (" + csv_lines.CSV_INGEST_SQL + ")")
     + ")"
 )
+
+
+def run_publish_job(spark: SparkSession, csv_path: str, topic: Topic, rejects_path: str) -> None:
+    """Publish the good rows of CSV export files; lines that can't be read
+    go to ``rejects_path`` with the reason."""
+    accepted, rejected = csv_lines.read_csv_files(spark, csv_path)
+    write_snapshot(rejected, rejects_path)
+    publish_transactions(accepted, topic)

@@ -112,27 +112,31 @@ def read_csv_files(spark, path: str) -> tuple[DataFrame, DataFrame]:
     Files are read as text lines in parallel (large files are split), so
     the header cannot be found by position; it is the line whose fields
     are exactly the ledger's column names, and it is joined back to the
-    file's other lines by file name. Returns (accepted ledger rows,
-    rejected lines with ``file``, ``line`` and ``reason``).
+    file's other lines by file name. A header that a file repeats counts
+    once. Returns (accepted ledger rows, rejected lines with ``file``,
+    ``line`` and ``reason``); the lines of a file without a header, or with
+    headers in different orders, are all rejected with the reason ``header``.
     """
     text = spark.read.text(path).select(
-        F.input_file_name().alias("file"), _strip_cr(F.col("value")).alias("text")
+        F.input_file_name().alias("file"), _strip_cr(F.col("value")).alias("line")
     )
-    fields = split_csv_line(F.col("text"))
-    names = F.array_sort(fields)
-    is_header = (F.size(fields) == len(LEDGER_COLUMNS)) & (names == F.array_sort(F.array(*map(F.lit, LEDGER_COLUMNS))))
-    marked = text.withColumn("is_header", is_header)
-    # Header lines are numbered 1 and data lines 2 so the shared parser
-    # tells them apart; rejects keep the line text instead of a number.
-    lines = marked.select(
-        "file",
-        F.when(F.col("is_header"), F.lit(1)).otherwise(F.lit(2)).cast("bigint").alias("line_no"),
-        F.col("text").alias("line"),
+    fields = split_csv_line(F.col("line"))
+    names = F.array_sort(F.array(*map(F.lit, LEDGER_COLUMNS)))
+    is_header = (F.size(fields) == len(LEDGER_COLUMNS)) & (F.array_sort(fields) == names)
+    order = F.array_join(fields, ",")
+    headers = (
+        text.filter(is_header).groupBy("file").agg(F.min(order).alias("line"), F.max(order).alias("other"))
+        .filter("line = other").select("file", "line")
     )
-    parsed = parse_csv_lines(lines, keep_text=True)
+    data = text.filter(~is_header)
+    # Headers are numbered 1 and data lines 2 so the shared parser tells them
+    # apart; rejects keep the line text instead of a number.
+    numbered = lambda lines, n: lines.select("file", F.lit(n).cast("bigint").alias("line_no"), "line")
+    parsed = parse_csv_lines(numbered(headers, 1).union(numbered(data, 2)), keep_text=True)
     accepted = parsed.filter(F.col("reason").isNull()).select(*LEDGER_COLUMNS)
     rejected = parsed.filter(F.col("reason").isNotNull()).select("file", "line", "reason")
-    return accepted, rejected
+    unbound = data.filter("line <> ''").join(headers.select("file"), "file", "left_anti")
+    return accepted, rejected.union(unbound.select("file", "line", F.lit("header").alias("reason")))
 
 
 # Reference SQL (DuckDB) over a view named txn_csv_lines: the same rules with

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ledgerlens.operators import customers
 from ledgerlens.plans import io as jobs
 from ledgerlens.schema import LEDGER_COLUMNS, LEDGER_SCHEMA, MESSAGE_SCHEMA
-from ledgerlens.sources import csv_lines, envelope, profiles
+from ledgerlens.sources import csv_lines, envelope, profiles, topics
 from tests.compare import assert_same_rows, duck_rows
 
 CASES = [
@@ -179,6 +179,21 @@ def test_read_csv_files_binds_each_file_by_its_header(spark, tmp_path):
     assert [(r.line, r.reason) for r in rejected.collect()] == [("0,0,x", "field_count")]
 
 
+def test_published_files_lose_and_double_no_rows(spark, tmp_path):
+    # Made-up export files: one repeats its header, one has none, one has two that differ.
+    names, row = list(LEDGER_COLUMNS), "5,PAYMENT,10.5,C1,0,0,M1,0,0,0,0"
+    header, other = ",".join(names), ",".join(reversed(names))
+    (tmp_path / "in").mkdir()
+    for name, lines in {"a": [header, row, header, row], "b": [row], "c": [header, row, other]}.items():
+        (tmp_path / "in" / f"{name}.csv").write_text("\n".join(lines) + "\n")
+    topic = topics.Topic("t", folder=str(tmp_path))
+    jobs.run_publish_job(spark, str(tmp_path / "in"), topic, str(tmp_path / "rejects"))
+    sent = envelope.decode_envelope(topics.read_topic(spark, topic)).collect()
+    assert [(r.step, r.nameDest) for r in sent] == [(5, "M1")] * 2
+    rejects = spark.read.parquet(str(tmp_path / "rejects")).collect()
+    assert sorted((r.file[-5:], r.line, r.reason) for r in rejects) == [("b.csv", row, "header"), ("c.csv", row, "header")]
+
+
 def test_history_read_recursively_keeps_step_inside_files(spark, small_dir, tmp_path):
     from ledgerlens.sources.tables import read_history
 
