@@ -5,11 +5,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlens.operators import boards, churn, fraud, insights, quality, scoring
+from ledgerlens.operators import boards, bursts, churn, fraud, insights, quality, scoring
 from ledgerlens.operators.reports import latest_step
 from ledgerlens.plans.outputs import output_root
 from ledgerlens.plans.reports import ledger
 from ledgerlens.sources.sinks import write_snapshot
+from ledgerlens.sources.tables import read_parquet_table
 
 
 def fraud_flags(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -148,3 +149,13 @@ def risk_clv_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 def dormant_top_value(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twenty dormant customer accounts with the highest lifetime value, ranked."""
     return boards.dormant_top_value_from_scores(scoring.sender_scores(ledger(spark, data_dir)))
+
+
+def structuring_senders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Senders who stay under the fraud rule's limit by splitting money into smaller rows."""
+    return bursts.structuring_senders(ledger(spark, data_dir))
+
+
+def stream_metrics_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fraud stream's batches by hour of processing."""
+    return bursts.stream_metrics_rollup(read_parquet_table(spark, data_dir, "streaming_metrics"))

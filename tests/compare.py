@@ -8,7 +8,7 @@ import os
 
 import duckdb
 
-TABLES = ("txn_ledger", "txn_messages", "txn_csv_lines", "customer_profiles")
+TABLES = ("txn_ledger", "txn_messages", "txn_csv_lines", "streaming_metrics", "customer_profiles")
 
 
 def duck_rows(sql: str, data_dir: str) -> list[tuple]:

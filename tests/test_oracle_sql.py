@@ -3,7 +3,7 @@ folder (nulls, repeated rows and repeated keys)."""
 
 import pytest
 
-from ledgerlens.operators import boards, churn, fraud, insights, quality, scoring
+from ledgerlens.operators import boards, bursts, churn, fraud, insights, quality, scoring
 from ledgerlens.plans import analytics, scoring as scoring_jobs
 from ledgerlens.plans import churn as churn_jobs
 from tests.compare import assert_same_rows, duck_rows
@@ -45,6 +45,8 @@ CASES = [
     (analytics, boards, "risk_clv_matrix"),
     (analytics, boards, "dormant_top_value"),
     (analytics, boards, "churn_value_at_risk"),
+    (analytics, bursts, "structuring_senders"),
+    (analytics, bursts, "stream_metrics_rollup"),
 ]
 
 
