@@ -1,8 +1,8 @@
 """Toxicity scores by weak supervision.
 
 Many voters vote on a bounded sample of labelled rows: a lexicon, and
-patterns of word beginnings that toxic rows favour. A generative label model
-estimates each voter's accuracy without looking at the labels again, with
+words and word beginnings that toxic rows favour. A generative label model
+estimates each voter's accuracy from its counts and the other voters, with
 correlated voters sharing one weight. A linear classifier learns its posterior
 labels and scores all documents.
 """
@@ -18,44 +18,50 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 LEXICON = ("idiot", "moron", "stupid", "loser", "pathetic", "scum", "worthless", "trash", "disgusting", "clown")
+BEGINNINGS = (4, 5, 6, 7, 8)
 SPACE = 1 << 20
 WORD = re.compile(r"\w+")
 
 
 def stems(text: str | None) -> list[int]:
-    """Hashed word beginnings of four to six letters, and whole short words; each once."""
+    """Hashed words and their beginnings of four to eight letters; each once."""
     words = set(WORD.findall((text or "").lower()))
-    return sorted({zlib.crc32(w[:n].encode()) % SPACE for w in words for n in (4, 5, 6)})
+    parts = words.union(*({w[:n] for w in words} for n in BEGINNINGS))
+    return sorted({zlib.crc32(p.encode()) % SPACE for p in parts})
 
 
-def fit(stem_lists, labels, voters: int = 400) -> dict[int, float]:
-    """Weight per stem; -1 holds the intercept. Without labelled rows of both
-    kinds only the lexicon votes."""
+def fit(stem_lists, labels, voters: int = 400, favour: float = 8.0) -> dict[int, float]:
+    """Weight per stem; -1 holds the intercept. A voter is ``favour`` times as
+    frequent in toxic rows as in others, however many rows there are. Without
+    labelled rows of both kinds only the lexicon votes."""
     y = np.asarray(labels, bool)
-    seeds = {zlib.crc32(w[:n].encode()) % SPACE for w in LEXICON for n in (6,)}
+    seeds = {zlib.crc32(w[:n].encode()) % SPACE for w in LEXICON for n in BEGINNINGS[-1:]}
     if not y.any() or y.all():
         return {-1: -3.0} | dict.fromkeys(seeds, 6.0)
     sizes = [len(x) for x in stem_lists]
-    flat, row = np.concatenate([np.asarray(x, np.int64) for x in stem_lists]), np.repeat(np.arange(len(y)), sizes)
+    flat, row = np.concatenate([np.asarray(x, np.int32) for x in stem_lists]), np.repeat(np.arange(len(y), dtype=np.int32), sizes)
     pos, neg = np.bincount(flat[y[row]], minlength=SPACE), np.bincount(flat[~y[row]], minlength=SPACE)
-    gain = (pos + 0.01) / y.sum() / ((neg + 1) / (~y).sum())
-    strong = np.flatnonzero((pos >= max(3, 0.01 * y.sum())) & (gain > 20 * np.maximum(1, neg)))
-    chosen = np.array(sorted(set(strong[np.argsort(-pos[strong], kind="stable")][:voters]) | seeds))
+    gain = np.log((pos + 0.5) / (y.sum() + 1) / ((neg + 0.5) / ((~y).sum() + 1)))
+    strong = np.flatnonzero((pos >= max(3, 0.01 * y.sum())) & (gain > np.log(favour)))
+    chosen = np.array(sorted(set(strong[np.argsort(-(pos * gain)[strong], kind="stable")][:voters]) | seeds))
     votes = np.zeros((len(y), len(chosen)))
-    place = np.searchsorted(chosen, flat).clip(max=len(chosen) - 1)
-    hit = chosen[place] == flat
-    votes[row[hit], place[hit]] = 1
+    place = np.full(SPACE, -1, np.int32)
+    place[chosen] = np.arange(len(chosen))
+    hit = place[flat] >= 0
+    votes[row[hit], place[flat[hit]]] = 1
     centred = votes - votes.mean(0)
     spread = np.sqrt((centred**2).sum(0)) + 1e-9
     share = 1 / np.maximum(1, (np.where((c := centred.T @ centred / np.outer(spread, spread)) > 0.7, c, 0)).sum(0))
-    q = np.where(votes.any(1), 0.9, 0.02)  # posterior of toxic; silence speaks against it
-    prior = np.log(q.mean() / (1 - q.mean()))
+    prior = np.log(y.mean() / (1 - y.mean()))
+    q = y.astype(float)  # posterior of toxic
     for _ in range(30):
-        on = (votes.T @ q + 0.5) / (q.sum() + 1)
-        off = (votes.T @ (1 - q) + 0.01) / ((1 - q).sum() + 1)
-        # A voter that doesn't fire abstains.
-        odds = votes @ (share * np.log(on / off)).clip(0) + prior
-        q = np.where(votes.any(1), 1 / (1 + np.exp(-odds.clip(-30, 30))), 0.02)
+        # The counts by which the voters were chosen weigh as much as the posterior's.
+        on = (votes.T @ q + pos[chosen] + 0.5) / (q.sum() + y.sum() + 1)
+        off = (votes.T @ (1 - q) + neg[chosen] + 0.5) / ((1 - q).sum() + (~y).sum() + 1)
+        # Silence speaks against it, so that one weak vote doesn't decide.
+        fires, silent = np.log(on / off).clip(0), np.log((1 - on) / (1 - off)).clip(max=0)
+        odds = votes @ (share * fires) + (1 - votes) @ (share * silent) + prior
+        q = 1 / (1 + np.exp(-odds.clip(-30, 30)))
     x, w = np.c_[votes, np.ones(len(y))], np.zeros(len(chosen) + 1)
     ridge = np.r_[np.full(len(chosen), 0.05), 1e-6]
     for _ in range(25):
