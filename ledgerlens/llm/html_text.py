@@ -3,6 +3,8 @@
 Every page's containers are scored by the text in them. Their paths of tag and
 class names, with digits generalised, collect votes per host, and the winning
 path says where the host keeps its articles. Pages without it use their own best container.
+Headings, leads and other text around that container belong to the article too,
+unless they are boilerplate: marked as such, or mostly links.
 """
 
 from __future__ import annotations
@@ -119,10 +121,13 @@ def best_path(found) -> tuple[str, float]:
 
 
 def main_text(page: str | None, path: str | None) -> str:
+    """All text of the article around ``path``, and the page's other text that isn't mostly links."""
     found = blocks(page)
     if not any(path in paths for paths, _, _ in found):
         path = best_path(found)[0]
-    return "\n".join(text for paths, text, _ in found if not path or path in paths)
+    around = next((paths[: paths.index(path) + 1] for paths, _, _ in found if path in paths), ())
+    article = next((p for p in reversed(around) if p.rpartition(">")[2].split(".")[0] in ("article", "main")), path)
+    return "\n".join(text for paths, text, linked in found if not article or article in paths or len(text) > 2 * linked)
 
 
 def extract_text(pages: DataFrame) -> DataFrame:
