@@ -21,6 +21,8 @@ from ledgerlens.session import work_dir
 
 TAG = re.compile(r"<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>")
 CLASS = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
+ATTRIBUTE = re.compile(r"""([^\s"'>/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+)))?""")
+UNSEEN = re.compile(r"(?:^|;)\s*(?:display\s*:\s*none|visibility\s*:\s*hidden)\b", re.I)
 RAW = set("script style noscript template textarea title svg iframe object select".split())
 VOID = set("area base br col embed hr img input link meta source track wbr".split())
 HOLDERS = set("body main article section div td".split())
@@ -61,6 +63,14 @@ def _scan(page: str) -> Iterator[tuple[str, str, str]]:
             at = start + 1
 
 
+def hidden(attributes: str) -> bool:
+    """Whether a tag with these attributes isn't shown."""
+    if not re.search("hidden|display", attributes, re.I):
+        return False
+    named = {a.lower(): x or y or z for a, x, y, z in ATTRIBUTE.findall(attributes)}
+    return "hidden" in named or named.get("aria-hidden", "").strip().lower() == "true" or bool(UNSEEN.search(named.get("style", "")))
+
+
 def blocks(page: str | None) -> list[tuple[tuple[str, ...], str, int]]:
     """(paths of the containers around it, text, letters in links) per text block."""
     found, parts, linked = [], [], 0
@@ -100,7 +110,7 @@ def blocks(page: str | None) -> list[tuple[tuple[str, ...], str, int]]:
             inside = any(t in ("article", "main") for t, _, _ in stack)
             out = stack[-1][2] or what in DROPPED or what == "header" and not inside
             out = out or what not in ("html", "body", "article", "main") and bool(names & ASIDE) and not names & MAIN
-            out = out or bool(re.search(r"\bhidden\b|display\s*:\s*none", more, re.I))
+            out = out or hidden(more)
             name = ".".join([what, *sorted(re.sub(r"\d+", "#", named.get("class", "")).split())])
             stack.append((what, f"{stack[-1][1]}>{name}" if what in BLOCKS else stack[-1][1], out))
     end()
