@@ -1,9 +1,10 @@
 """Licence scans with a positional index of rare words.
 
 Templates are indexed by word and position. In each file, every template's
-rarest word (by document frequency over the corpus) is looked up; the other
-words' postings are intersected at their places relative to it. Templates of
-one phrase must match fully; longer notices need most words and a key phrase.
+rarest words (by document frequency over the corpus) are looked up; the other
+words' postings are intersected at their places relative to them. Templates of
+one phrase must match fully, so one word finds them; longer notices need most
+words and a key phrase, and are looked up by one word more than may be missing.
 """
 
 from __future__ import annotations
@@ -56,20 +57,25 @@ def scan_licenses(docs: DataFrame, base=BASE, notices=NOTICES, least: float = 0.
     # One count for each word of the templates.
     seen = docs.select(F.explode(present(F.col("text").cast("binary"))).alias("w")).groupBy("w").count().collect()
     frequency = {vocabulary[r.w]: r["count"] for r in seen}
-    rare = [min(range(len(t)), key=lambda i, t=t: (frequency.get(t[i], 0), i)) for t, _ in templates]
-    anchors: dict[bytes, list[int]] = {}
-    for k, (t, _) in enumerate(templates):
-        anchors.setdefault(t[rare[k]], []).append(k)
     labels, n_base = [n.label for n in (*base, *notices)], len(base)
+    anchors: dict[bytes, list[tuple[int, int]]] = {}  # template and position
+    for k, (t, _) in enumerate(templates):
+        missing = 0 if k < n_base else sum((len(t) - n) / len(t) >= least for n in range(1, len(t) + 1))
+        for i in sorted(range(len(t)), key=lambda i: (frequency.get(t[i], 0), i))[: missing + 1]:
+            anchors.setdefault(t[i], []).append((k, i))
 
     def scan(text: bytes | None) -> tuple:
         words = WORD.findall((text or b"").lower())
         starts: list[int] = []
         found, more, score = set(), set(), 0.0
+        tried = set()
         for at in [i for i, w in enumerate(words) if w in anchors] if anchors.keys() & set(words) else []:
-            for k in anchors[words[at]]:
+            for k, i in anchors[words[at]]:
                 t, key = templates[k]
-                start = at - rare[k]
+                start = at - i
+                if (k, start) in tried:
+                    continue
+                tried.add((k, start))
                 share = sum(0 <= start + i < len(words) and words[start + i] == w for i, w in enumerate(t)) / len(t)
                 near = words[max(0, start) : start + len(t) + len(key)]
                 if k < n_base and share == 1:
