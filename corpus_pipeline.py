@@ -17,9 +17,13 @@ def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keeps the first document of each near-duplicate group."""
-    firsts = simhash.near_duplicates(docs).filter("doc_id = component_id").select("doc_id").distinct()
-    return docs.dropDuplicates(["doc_id"]).join(firsts, "doc_id", "left_semi").select(*docs.columns)
+    """Keeps one document of each near-duplicate group: the one with the smallest id, or one without an id if no other is there."""
+    others = [c for c in docs.columns if c not in ("doc_id", "text")]
+    # Ids can be missing or shared by different texts; this key tells all rows apart that differ.
+    keyed = docs.withColumn("_key", F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", F.md5(F.col("text").cast("binary")).alias("hash"), *others))
+    groups = simhash.near_duplicates(keyed.select(F.col("_key").alias("doc_id"), "text"))
+    firsts = groups.filter("doc_id = component_id").select(F.col("doc_id").alias("_key")).distinct()
+    return keyed.dropDuplicates(["_key"]).join(firsts, "_key", "left_semi").select(*docs.columns)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
