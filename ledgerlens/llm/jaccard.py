@@ -28,6 +28,7 @@ SHINGLE = 4
 PERCENT = 85
 WIDESPREAD = 1 << 19  # tokens at most that are put last
 CHUNK = 1 << 21  # tokens that a task counts at once
+LIGHT_ROWS = 1 << 20  # rows of two or three numbers that may be broadcast
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
@@ -86,24 +87,25 @@ def _measured(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame({"name": pd.array(names, "Int64"), "n": sizes, "often": often, "times": times})
 
 
-def _whole_sets(texts: pd.Series) -> pd.DataFrame:
-    sets = [shingles(t) for t in texts]
-    return pd.DataFrame({"name": pd.array([name_of(s) for s in sets], "Int64"), "tokens": [s.tobytes() for s in sets]})
+def _compared(a: pd.Series, b: pd.Series) -> pd.Series:
+    return pd.Series([alike(shingles(x), shingles(y)) for x, y in zip(a, b, strict=True)], dtype=bool)
 
 
-def _compared(a: pd.Series, b: pd.Series) -> pd.Series:
-    return pd.Series([alike(np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)) for x, y in zip(a, b, strict=True)], dtype=bool)
+def _light(df: DataFrame) -> DataFrame:
+    """``df`` marked for broadcasting if it has few rows, which must be narrow; otherwise it is joined by a shuffle."""
+    df = saved(df)
+    return F.broadcast(df) if df.count() <= LIGHT_ROWS else df
 
 
 def _links(pairs: DataFrame, texts: DataFrame, named: DataFrame) -> DataFrame:
-    """Those of the ``pairs`` (a, b) of sets that are alike, by their whole sets."""
-    whole, compare = F.pandas_udf(_whole_sets, "struct<name:long,tokens:binary>"), F.pandas_udf(_compared, "boolean")
+    """Those of the ``pairs`` (a, b) of sets that are alike, by their whole texts."""
     needed = pairs.select(F.explode(F.array("a", "b")).alias("name")).distinct()
-    keys = named.groupBy("name").agg(F.min("text_key").alias("text_key")).join(needed, "name", "left_semi").select("text_key").distinct()
-    sets = texts.join(keys, "text_key", "left_semi").dropDuplicates(["text_key"]).select(F.explode(F.array(whole("text"))).alias("s")).select("s.*")
-    sets = saved(sets.dropDuplicates(["name"]))
-    sides = [sets.select(F.col("name").alias(c), F.col("tokens").alias(f"{c}_tokens")) for c in "ab"]
-    return saved(pairs.join(sides[0], "a").join(sides[1], "b").filter(compare("a_tokens", "b_tokens")).select("a", "b"))
+    firsts = named.groupBy("name").agg(F.min(F.struct("row_key", "text_key")).alias("first"))
+    chosen = _light(firsts.join(needed, "name", "left_semi").select("name", "first.*"))
+    held = texts.join(chosen, ["row_key", "text_key"]).groupBy("name").agg(F.any_value("text").alias("text"))
+    sides = [held.select(F.col("name").alias(c), F.col("text").alias(f"{c}_text")) for c in "ab"]
+    compare = F.pandas_udf(_compared, "boolean")
+    return saved(pairs.join(sides[0], "a").join(sides[1], "b").filter(compare("a_text", "b_text")).select("a", "b"))
 
 
 def _sizes_fit(n: Column, m: Column) -> Column:
@@ -122,10 +124,10 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     Shingles and sets are told apart by 64-bit hashes.
     """
     spark = docs.sparkSession
-    texts = docs.select("doc_id", F.xxhash64("text").alias("text_key"), F.col("text").cast("binary").alias("text"))
+    texts = docs.select("doc_id", F.xxhash64("doc_id").alias("row_key"), F.xxhash64("text").alias("text_key"), F.col("text").cast("binary").alias("text"))
     measure = F.pandas_udf(_measured, "struct<name:long,n:long,often:array<long>,times:array<long>>")
-    marked = saved(texts.select("doc_id", "text_key", measure("text").alias("m")).select("doc_id", "text_key", "m.*"))
-    named = marked.filter("n > 0").select("name", "n", "text_key")
+    marked = saved(texts.select("doc_id", "row_key", "text_key", measure("text").alias("m")).select("doc_id", "row_key", "text_key", "m.*"))
+    named = marked.filter("n > 0").select("name", "row_key", "text_key")
 
     # A token counts as widespread from a share of all tokens on, so there are WIDESPREAD of them at most.
     least = max(2, (marked.agg(F.sum("n")).first()[0] or 0) // WIDESPREAD)
@@ -147,7 +149,7 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     texts.select(F.explode(F.array(firsts("text"))).alias("f")).select("f.name", "f.n", F.explode("f.tokens").alias("token")).write.parquet(folder)
     entries = spark.read.parquet(folder)
     held = entries.groupBy("token").agg(F.min("name").alias("low"), F.max("name").alias("high")).filter("low < high").select("token")
-    entries = saved(entries.join(held, "token").distinct())
+    entries = saved(entries.join(_light(held), "token").distinct())
 
     # Groups: each set is compared with the smallest-named one of about its size that it shares most tokens with.
     size_class = F.floor(F.log(F.col("n")) / np.log(100 / PERCENT))
