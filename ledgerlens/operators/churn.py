@@ -8,10 +8,10 @@ as stateful aggregation under a watermark, and ``churn_signals`` /
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlens.functions.columns import event_time
+from ledgerlens.functions.columns import event_time, percent
 from ledgerlens.rules import CHURN, CHURN_SIGNALS, ChurnRule
 
 SIGNAL_COLUMNS = ("low_frequency", "low_avg_amount", "cash_out_only", "low_or_zero_balance")
@@ -107,6 +107,30 @@ def churn_alerts(windows: DataFrame, rule: ChurnRule = CHURN) -> DataFrame:
     )
 
 
+def alert_outcomes(tx: DataFrame, now: int, silent_steps: int = 72, rule: ChurnRule = CHURN) -> DataFrame:
+    """Per combination of signals, how many sender windows were followed by
+    ``silent_steps`` steps without a row of the sender.
+
+    All windows count, alerting or not, except those whose outcome is still
+    open. A window's outcome hangs on the sender's next active step after its
+    last one, which is looked up in the sender's distinct steps.
+    """
+    timed = with_event_time(tx).filter(F.col("event_time").isNotNull() & F.col("nameOrig").isNotNull())
+    sender = F.col("nameOrig").alias("customerId")
+    windows = timed.groupBy(sender, F.window("event_time", rule.window, rule.slide)).agg(*window_aggregates(rule), F.max("step").alias("last"))
+    signals = [c.alias(name) for name, c in signal_columns(rule).items()]
+    judged = windows.filter(F.col("last") + silent_steps < now).select("customerId", "last", *signals).withColumn("signal_count", signal_count())
+    active = timed.select(sender, F.col("step").alias("last")).distinct()
+    following = active.withColumn("next", F.lead("last").over(Window.partitionBy("customerId").orderBy("last")))
+    settled = judged.filter(F.col("signal_count").isNotNull()).join(following, ["customerId", "last"])
+    labels = [F.when(F.col(c), F.lit(label)) for c, label in zip(SIGNAL_COLUMNS, CHURN_SIGNALS)]
+    silent = F.col("next").isNull() | (F.col("next") > F.col("last") + silent_steps)
+    counts = settled.groupBy(F.concat_ws(", ", *labels).alias("signals"), "signal_count").agg(
+        F.count(F.lit(1)).alias("windows"), F.count_if(silent).alias("silent_windows")
+    )
+    return counts.withColumn("silent_pct", percent(F.col("silent_windows"), F.col("windows")))
+
+
 def churn_alert_summary(alerts: DataFrame) -> DataFrame:
     """Alerts per signal combination: windows, distinct accounts and the span
     of window starts."""
@@ -196,3 +220,24 @@ SELECT customerId, count(DISTINCT window_start) AS alert_windows, min(window_sta
        max(window_start) AS last_alert, max(signal_count) AS max_signal_count
 FROM (""" + CHURN_ALERTS_SQL + """) WHERE customerId IS NOT NULL GROUP BY customerId
 """
+
+CHURN_ALERT_OUTCOMES_SQL = """
+WITH now AS (SELECT max(step) AS m FROM txn_ledger),
+w AS (
+  SELECT s.*, (SELECT max(t.step) FROM txn_ledger t WHERE t.nameOrig = s.customerId
+               AND t.step * 3600 >= epoch(s.window_start) AND t.step * 3600 < epoch(s.window_start) + 86400) AS last
+  FROM (""" + CHURN_SIGNALS_SQL + """) s WHERE customerId IS NOT NULL AND signal_count IS NOT NULL
+),
+o AS (
+  SELECT concat_ws(', ', CASE WHEN low_frequency THEN 'LOW_FREQUENCY' END,
+                         CASE WHEN low_avg_amount THEN 'LOW_AVG_AMOUNT' END,
+                         CASE WHEN cash_out_only THEN 'CASH_OUT_ONLY' END,
+                         CASE WHEN low_or_zero_balance THEN 'LOW_OR_ZERO_BALANCE' END) AS signals,
+         signal_count,
+         NOT EXISTS (SELECT 1 FROM txn_ledger t WHERE t.nameOrig = w.customerId AND t.step BETWEEN w.last + 1 AND w.last + 72) AS silent
+  FROM w, now WHERE w.last + 72 < now.m
+)
+SELECT signals, signal_count, count(*) AS windows, count(*) FILTER (WHERE silent) AS silent_windows,
+       count(*) FILTER (WHERE silent) / count(*) * 100::DOUBLE AS silent_pct
+FROM o GROUP BY signals, signal_count
+"""

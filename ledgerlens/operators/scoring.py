@@ -9,7 +9,7 @@ it feeds both the maxima and the scores.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.columns import clv_tier, dormancy_severity, max_normalize, recency_score, risk_tier
@@ -26,18 +26,22 @@ RISK_FACTORS = (
 CLV_FACTORS = ("total_transaction_amount", "transaction_count")
 
 
+def _risk_aggregates() -> list[Column]:
+    return [
+        F.count(F.lit(1)).alias("transaction_frequency"),
+        F.avg(F.when(F.col("type") == "TRANSFER", F.col("amount"))).alias("average_transfer_amount"),
+        (F.count_if(F.col("type") == "CASH_OUT") / F.count(F.lit(1))).alias("cash_out_proportion"),
+        F.count_distinct("nameDest").alias("unique_destination_count"),
+    ]
+
+
 def risk_factors(tx: DataFrame, rule: RiskRule = RISK, now: int | None = None) -> DataFrame:
     """Four raw factors per sender active in the trailing window."""
     now = latest_step(tx) if now is None else now
     return (
         tx.filter(in_trailing_window(now, rule.window_steps))
         .groupBy("nameOrig")
-        .agg(
-            F.count(F.lit(1)).alias("transaction_frequency"),
-            F.avg(F.when(F.col("type") == "TRANSFER", F.col("amount"))).alias("average_transfer_amount"),
-            (F.count_if(F.col("type") == "CASH_OUT") / F.count(F.lit(1))).alias("cash_out_proportion"),
-            F.count_distinct("nameDest").alias("unique_destination_count"),
-        )
+        .agg(*_risk_aggregates())
         .withColumnRenamed("nameOrig", "customerId")
     )
 
@@ -107,6 +111,28 @@ def risk_scores(tx: DataFrame, rule: RiskRule = RISK, now: int | None = None) ->
     )
 
 
+def risk_history(tx: DataFrame, rule: RiskRule = RISK, now: int | None = None) -> DataFrame:
+    """Risk scores for every past period of ``window_steps`` steps, counted
+    back from the latest step, with the tier of the period before.
+
+    All periods are scored from one aggregate by (period, sender). Each is
+    normalised by its own maxima, which come as one row per period. A sender's
+    periods are few and narrow, so the one before is found by a window over them.
+    """
+    now = latest_step(tx) if now is None else now
+    back = F.floor((F.lit(now) - F.col("step")) / F.lit(rule.window_steps))
+    end = (F.lit(now) - back * F.lit(rule.window_steps)).cast("int").alias("period_end_step")
+    factors = checkpointed(tx.filter(F.col("step").isNotNull()).groupBy(end, F.col("nameOrig").alias("customerId")).agg(*_risk_aggregates()))
+    maxima = factors.groupBy("period_end_step").agg(*[F.max(c).alias(f"max_{c}") for c in RISK_FACTORS])
+    weights = (rule.w_frequency, rule.w_transfer, rule.w_cash_out, rule.w_destinations)
+    share = [F.when(F.col(f"max_{c}") > 0, F.coalesce(F.col(c), F.lit(0)).cast("double") / F.col(f"max_{c}").cast("double")).otherwise(0.0) for c in RISK_FACTORS]
+    raw = sum((F.lit(w) * x for w, x in zip(weights[1:], share[1:])), F.lit(weights[0]) * share[0])
+    scored = factors.join(maxima, "period_end_step").select("period_end_step", "customerId", F.greatest(F.lit(0.0), raw).alias("risk_score"))
+    scored = scored.withColumn("risk_tier", risk_tier(F.col("risk_score"), rule))
+    earlier = Window.partitionBy("customerId").orderBy("period_end_step").rangeBetween(-rule.window_steps, -rule.window_steps)
+    return scored.withColumn("previous_tier", F.max("risk_tier").over(earlier))
+
+
 def clv_scores(tx: DataFrame, rule: ClvRule = CLV, now: int | None = None) -> DataFrame:
     """Lifetime value from volume, frequency, product diversity and recency.
 
@@ -320,3 +346,26 @@ SELECT (SELECT coalesce(max(transaction_frequency), 0) FROM r) AS max_transactio
        (SELECT coalesce(max(total_transaction_amount), 0.0) FROM c) AS max_total_transaction_amount,
        (SELECT coalesce(max(transaction_count), 0) FROM c) AS max_transaction_count
 """
+
+RISK_HISTORY_SQL = """
+WITH now AS (SELECT max(step) AS m FROM txn_ledger),
+f AS (
+  SELECT CAST(now.m - ((now.m - step) // 168) * 168 AS INTEGER) AS period_end_step, nameOrig AS customerId,
+         count(*) AS f1, avg(CASE WHEN type = 'TRANSFER' THEN amount END) AS f2,
+         CAST(count(*) FILTER (WHERE type = 'CASH_OUT') AS DOUBLE) / count(*) AS f3, count(DISTINCT nameDest) AS f4
+  FROM txn_ledger, now WHERE step IS NOT NULL GROUP BY ALL
+),
+mx AS (SELECT period_end_step, max(f1) AS m1, max(f2) AS m2, max(f3) AS m3, max(f4) AS m4 FROM f GROUP BY ALL),
+s AS (
+  SELECT period_end_step, customerId, greatest(0::DOUBLE,
+    0.25::DOUBLE * CASE WHEN m1 > 0 THEN f1::DOUBLE / m1 ELSE 0 END
+    + 0.25::DOUBLE * CASE WHEN m2 > 0 THEN coalesce(f2, 0) / m2 ELSE 0 END
+    + 0.25::DOUBLE * CASE WHEN m3 > 0 THEN f3 / m3 ELSE 0 END
+    + 0.25::DOUBLE * CASE WHEN m4 > 0 THEN f4::DOUBLE / m4 ELSE 0 END) AS risk_score
+  FROM f JOIN mx USING (period_end_step)
+),
+t AS (SELECT *, CASE WHEN risk_score < 0.25::DOUBLE THEN 'Low' WHEN risk_score <= 0.60::DOUBLE THEN 'Medium'
+                     ELSE 'High' END AS risk_tier FROM s)
+SELECT t.*, p.risk_tier AS previous_tier
+FROM t LEFT JOIN t p ON p.customerId IS NOT DISTINCT FROM t.customerId AND p.period_end_step = t.period_end_step - 168
+"""

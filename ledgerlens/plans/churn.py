@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlens.operators import churn
+from ledgerlens.operators.reports import latest_step
 from ledgerlens.plans.reports import ledger
 
 
@@ -33,3 +34,9 @@ def churn_alert_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def churn_customer_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per alerted account: distinct alerted windows, first and last."""
     return churn.churn_customer_alerts(churn_alerts(spark, data_dir))
+
+
+def churn_alert_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each combination of churn signals was followed by three silent days."""
+    tx = ledger(spark, data_dir)
+    return churn.alert_outcomes(tx, latest_step(tx))

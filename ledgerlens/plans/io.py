@@ -47,6 +47,11 @@ def decode_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def payload_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fields and JSON types that the topic's payloads carry, expected or not."""
+    return envelope.payload_drift(messages(spark, data_dir))
+
+
 def message_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Values sent more than once: copies, where the earliest copy sits (earliest timestamp, then
     lowest partition, then lowest offset) and the span of timestamps. Nulls never repeat."""

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlens.operators import models
 from ledgerlens.plans.io import messages
-from ledgerlens.plans.outputs import output_root
+from ledgerlens.plans.outputs import model_root
 from ledgerlens.plans.reports import ledger
 from ledgerlens.sources.envelope import decode_envelope
 
@@ -19,7 +19,7 @@ from ledgerlens.sources.envelope import decode_envelope
 def model_path(spark: SparkSession, data_dir: str) -> str:
     """Each ledger has a model of its own."""
     name = hashlib.sha256(data_dir.encode()).hexdigest()[:16]
-    return f"{output_root(spark)}/models/fraud_classifier-{name}"
+    return f"{model_root(spark)}/fraud_classifier-{name}"
 
 
 def fraud_classifier(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,12 +4,17 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
-from ledgerlens.session import checkpoint_root
+from ledgerlens.session import checkpoint_root, work_dir
 
 DATABASE = "ledgerlens"
 
 
 def output_root(spark: SparkSession) -> str:
-    """Stable output folder for this session, under the shared checkpoint
-    folder; report jobs overwrite their own subfolder on each run."""
-    return f"{checkpoint_root(spark).rstrip('/')}/outputs"
+    """A new output folder under the shared checkpoint folder for one run of
+    a job, so that what earlier runs have returned stays readable."""
+    return work_dir(spark, "outputs")
+
+
+def model_root(spark: SparkSession) -> str:
+    """Where trained models stay for later jobs of this session."""
+    return f"{checkpoint_root(spark).rstrip('/')}/models"

@@ -74,3 +74,8 @@ def top_risk(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_clv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten senders with the highest lifetime-value scores, ranked."""
     return scoring.top_clv(scoring.clv_scores(ledger(spark, data_dir)))
+
+
+def risk_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every sender's risk in each past week, with the tier it came from."""
+    return scoring.risk_history(ledger(spark, data_dir))

@@ -11,6 +11,7 @@ decodes to 11 nulls. Everything runs as built-in expressions.
 from __future__ import annotations
 
 import json
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -138,6 +139,29 @@ def decode_rejects(messages: DataFrame) -> DataFrame:
     )
 
 
+def payload_drift(messages: DataFrame) -> DataFrame:
+    """Per payload member and JSON type: messages that carry it, whether the
+    record layout expects it, and when it was first and last seen.
+
+    The payload is read as a map of VARIANTs, which keep the type of members
+    that nobody has declared. Messages without a payload object don't count.
+    """
+    members = F.from_json(one_json_text(F.col("value")), "payload map<string, variant>", _STRICT)["payload"]
+    found = messages.select("timestamp", F.explode(members).alias("field", "member"))
+    kind = F.schema_of_variant("member")
+    json_type = (
+        F.when(F.col("member").isNull() | (kind == "VOID"), "null").when(kind == "STRING", "string").when(kind == "BOOLEAN", "boolean")
+        .when(kind.startswith("OBJECT"), "object").when(kind.startswith("ARRAY"), "array").otherwise("number")
+    )
+    declared = {n: "string" if isinstance(t, T.StringType) else "number" for n, t in LEDGER_FIELDS}
+    known = [(F.col("field") == n) & F.col("json_type").isin("null", t) for n, t in declared.items()]
+    return (
+        found.groupBy("field", json_type.alias("json_type"))
+        .agg(F.count(F.lit(1)).alias("messages"), F.min("timestamp").alias("first_seen"), F.max("timestamp").alias("last_seen"))
+        .select("field", "json_type", reduce(Column.__or__, known).alias("expected"), "messages", "first_seen", "last_seen")
+    )
+
+
 def message_duplicates(messages: DataFrame) -> DataFrame:
     """Values sent more than once: copies, where the earliest copy sits
     (earliest timestamp, then lowest partition, then lowest offset) and the
@@ -241,3 +265,18 @@ SELECT value, count(*) AS copies,
        min("timestamp") AS first_timestamp, max("timestamp") AS last_timestamp
 FROM txn_messages WHERE value IS NOT NULL GROUP BY value HAVING count(*) > 1
 """
+
+PAYLOAD_DRIFT_SQL = f"""
+WITH p AS (SELECT "timestamp", json_extract(j, '$.payload') AS payload FROM ({_DUCK_PARSED})
+           WHERE json_type(j, '$.payload') = 'OBJECT'),
+m AS (SELECT "timestamp", payload, unnest(json_keys(payload)) AS field FROM p),
+t AS (SELECT "timestamp", field, json_type(payload, '$."' || field || '"') AS kind FROM m),
+k AS (SELECT "timestamp", field,
+             CASE kind WHEN 'VARCHAR' THEN 'string' WHEN 'BOOLEAN' THEN 'boolean' WHEN 'NULL' THEN 'null'
+                       WHEN 'OBJECT' THEN 'object' WHEN 'ARRAY' THEN 'array' ELSE 'number' END AS json_type FROM t)
+SELECT field, json_type,
+       (field IN {tuple(n for n, t in LEDGER_FIELDS if isinstance(t, T.StringType))} AND json_type IN ('null', 'string'))
+       OR (field IN {tuple(n for n, t in LEDGER_FIELDS if not isinstance(t, T.StringType))} AND json_type IN ('null', 'number')) AS expected,
+       count(*) AS messages, min("timestamp") AS first_seen, max("timestamp") AS last_seen
+FROM k GROUP BY field, json_type
+"""

@@ -223,3 +223,19 @@ def test_long_quoted_csv_fields(spark):
     rows = spark.createDataFrame([(x,) for x in lines], "line string")
     for r in rows.select("line", csv_lines.split_csv_line(F.col("line")).alias("fields")).collect():
         assert r.fields == next(csv.reader([r.line]))
+
+
+def test_payload_drift_tells_types_apart(spark):
+    import datetime as dt
+
+    from ledgerlens.sources.envelope import payload_drift
+
+    # Made-up messages: the same field comes with several types, and some have no payload object.
+    values = ['{"payload":{"step":1,"type":"PAYMENT","x":[1],"amount":null}}', '{"payload":{"step":"1","x":{},"type":true}}', '{"payload":{"step":1.5e3,"Step":2}}',
+              '{"payload":[1]}', '{"payload":{"step":1}} trailing', "[]", "", None, '{"payload":{}}']
+    rows = [(None if v is None else v.encode(), dt.datetime(2026, 3, 2, i)) for i, v in enumerate(values)]
+    got = {(r.field, r.json_type): (r.expected, r.messages, r.first_seen.hour, r.last_seen.hour) for r in payload_drift(spark.createDataFrame(rows, "value binary, timestamp timestamp")).collect()}
+    assert got == {
+        ("step", "number"): (True, 2, 0, 2), ("step", "string"): (False, 1, 1, 1), ("Step", "number"): (False, 1, 2, 2), ("type", "string"): (True, 1, 0, 0),
+        ("type", "boolean"): (False, 1, 1, 1), ("x", "array"): (False, 1, 0, 0), ("x", "object"): (False, 1, 1, 1), ("amount", "null"): (True, 1, 0, 0),
+    }

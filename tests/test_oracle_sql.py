@@ -6,6 +6,8 @@ import pytest
 from ledgerlens.operators import boards, bursts, churn, fraud, insights, quality, scoring
 from ledgerlens.plans import analytics, scoring as scoring_jobs
 from ledgerlens.plans import churn as churn_jobs
+from ledgerlens.plans import io as io_jobs
+from ledgerlens.sources import envelope
 from tests.compare import assert_same_rows, duck_rows
 
 CASES = [
@@ -21,6 +23,9 @@ CASES = [
     (churn_jobs, churn, "churn_alerts"),
     (churn_jobs, churn, "churn_alert_summary"),
     (churn_jobs, churn, "churn_customer_alerts"),
+    (churn_jobs, churn, "churn_alert_outcomes"),
+    (scoring_jobs, scoring, "risk_history"),
+    (io_jobs, envelope, "payload_drift"),
     (analytics, fraud, "fraud_flags"),
     (analytics, fraud, "fraud_board"),
     (analytics, fraud, "fraud_rule_confusion"),

@@ -76,8 +76,8 @@ def test_dormancy_mode_writes_parquet_and_one_csv(spark, small_dir):
 
     from ledgerlens.plans.outputs import output_root
 
-    rows = jobs.dormancy_report(spark, small_dir).collect()
     out = output_root(spark).removeprefix("file:")
+    rows = jobs.run_reports(spark, "dormancy", jobs.ledger_table(spark, small_dir), out).collect()
     parts = glob.glob(os.path.join(out, "dormancy_report_csv", "part-*.csv"))
     assert len(parts) == 1
     with open(parts[0]) as f:
@@ -102,3 +102,13 @@ def test_command_line_report_mode(spark, small_dir, tmp_path, capsys):
     main(["reports", "--mode", "compliance", "--table", view, "--output", str(tmp_path)])
     assert "window_start_step" in capsys.readouterr().out
     assert spark.read.parquet(str(tmp_path / "compliance_summary")).count() > 0
+
+
+def test_results_stay_readable_after_later_runs(spark, small_dir, odd_dir):
+    from ledgerlens.plans import scoring
+
+    first = jobs.daily_summary(spark, small_dir)
+    n = first.count()
+    other = jobs.daily_summary(spark, odd_dir)
+    scoring.risk_scores(spark, small_dir)
+    assert first.count() == n and other.count() > 0 and sorted(first.collect(), key=str) != sorted(other.collect(), key=str)

@@ -182,3 +182,51 @@ def test_churn_stream_alerts_once_and_never_retracts(spark):
     assert messages.filter(F.col("key").isNotNull()).count() == 0
     parsed = messages.select(F.get_json_object("value", "$.customerId").alias("c")).collect()
     assert [r.c for r in parsed] == ["C3", "C3"]
+
+
+def test_dormant_list_follows_other_accounts(spark):
+    from ledgerlens.streaming.dormancy import read_dormant_list, start_dormancy_stream
+
+    root = tempfile.mkdtemp(prefix="dormancy-")
+    topic = MadeUpTopic(spark, f"{root}/in")
+
+    def listed_after(rows):
+        topic.send(rows)
+        stream = read_topic_stream(spark, topic.topic)
+        _run(start_dormancy_stream(stream, f"{root}/list", f"{root}/ck", AVAILABLE_NOW))
+        return {r.customerId: (r.last_active_step, r.transaction_count, r.inactivity_steps, r.severity) for r in read_dormant_list(spark, f"{root}/list").collect()}
+
+    # Made-up accounts: C1 falls silent at step 10, C2 sends four times only, M3 is no customer.
+    assert listed_after([_tx("C1", s) for s in (6, 7, 8, 10, None)] + [_tx("C2", 1)] * 4 + [_tx("M3", 1)] * 5) == {}
+    assert listed_after([_tx("M3", 82)]) == {}
+    assert listed_after([_tx(None, 83)]) == {"C1": (10, 5, 73, "Dormant")}
+    assert listed_after([_tx("C2", 3), _tx("M3", 131)]) == {"C1": (10, 5, 121, "Severely Dormant"), "C2": (3, 5, 128, "Severely Dormant")}
+    assert listed_after([_tx("C1", 130), _tx("C2", 2)]) == {"C2": (3, 6, 128, "Severely Dormant")}
+    assert listed_after([_tx("C2", 131)]) == {}
+
+
+def test_alert_board_sees_profile_changes_while_it_runs(spark):
+    from ledgerlens.schema import PROFILE_SCHEMA
+    from ledgerlens.sources.sinks import read_batches
+    from ledgerlens.streaming.alert_board import ALERT_BOARD, start_alert_board
+
+    root = tempfile.mkdtemp(prefix="board-")
+    topic = MadeUpTopic(spark, f"{root}/in")
+    flagged = lambda who: _tx(who, 5, type="TRANSFER", amount=300000.0, newbalanceDest=0.0)
+    for rows in ([flagged("C1"), flagged("C1"), _tx("C1", 5)], [flagged("C1"), flagged("C2"), flagged(None)]):
+        topic.send(rows)
+    # Made-up profiles: the country changes between the two micro-batches.
+    calls = []
+
+    def profiles():
+        calls.append(1)
+        doc = {"profile_id": f"p{len(calls)}", "customerId": " c1", "country": ["FR", "ES"][len(calls) - 1], "segment": " Retail"}
+        return spark.createDataFrame([tuple(doc.get(f) for f in PROFILE_SCHEMA.fieldNames())] * 2, PROFILE_SCHEMA)
+
+    for _ in range(2):  # the second run finds nothing new
+        stream = read_topic_stream(spark, topic.topic, max_files_per_trigger=1)
+        _run(start_alert_board(stream, profiles, f"{root}/board", f"{root}/ck", AVAILABLE_NOW))
+    rows = read_batches(spark, f"{root}/board", ALERT_BOARD).orderBy("offset").collect()
+    assert [(r.offset, r.nameOrig, r.country, r.segment) for r in rows] == [
+        (0, "C1", "FR", "retail"), (1, "C1", "FR", "retail"), (3, "C1", "ES", "retail"), (4, "C2", None, None), (5, None, None, None)
+    ]
