@@ -27,7 +27,7 @@ from ledgerlens.session import work_dir
 SHINGLE = 4
 PERCENT = 85
 WIDESPREAD = 1 << 19  # tokens at most that are put last
-CHUNK = 1 << 21  # tokens that a task counts at once
+CHUNK = 1 << 20  # tokens that a task counts at once
 LIGHT_ROWS = 1 << 20  # rows of two or three numbers that may be broadcast
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -108,6 +108,19 @@ def _links(pairs: DataFrame, texts: DataFrame, named: DataFrame) -> DataFrame:
     return saved(pairs.join(sides[0], "a").join(sides[1], "b").filter(compare("a_text", "b_text")).select("a", "b"))
 
 
+def _least_overlap(n: Column, low: Column, high: Column) -> Column:
+    """How many first tokens a set of size n must share with a group whose sets
+    have ``low`` to ``high`` tokens, to be alike enough to any of them.
+
+    Alike sets of sizes n and m share 85/185 of n + m tokens. Those that are not
+    among the first tokens of both lie behind the first ones of one of them.
+    """
+    behind = lambda m: m * (PERCENT / 100 - 1 / 32)
+    need = lambda m: (n + m) * PERCENT / (100 + PERCENT) - F.greatest(behind(n), behind(m)) - 1
+    low, high = F.greatest(low, n * PERCENT / 100), F.least(high, n * 100 / PERCENT)
+    return F.greatest(must_share(F.floor(F.least(n, low))), F.least(need(low), need(high)))
+
+
 def _sizes_fit(n: Column, m: Column) -> Column:
     """Whether sets of these sizes can be alike."""
     return (100 * F.least(n, m) >= PERCENT * F.greatest(n, m))
@@ -146,15 +159,20 @@ def similar_documents(docs: DataFrame) -> DataFrame:
             })
 
     folder = work_dir(spark, "first-tokens")
-    texts.select(F.explode(F.array(firsts("text"))).alias("f")).select("f.name", "f.n", F.explode("f.tokens").alias("token")).write.parquet(folder)
+    texts.select(F.explode(F.array(firsts("text"))).alias("f")).select("f.name", "f.n", F.size("f.tokens").alias("firsts"), F.posexplode("f.tokens").alias("place", "token")).select(
+        "name", "n", "token", (F.col("firsts") - F.col("place")).alias("left")  # first tokens from this one on
+    ).write.parquet(folder)
     entries = spark.read.parquet(folder)
     held = entries.groupBy("token").agg(F.min("name").alias("low"), F.max("name").alias("high")).filter("low < high").select("token")
     entries = saved(entries.join(_light(held), "token").distinct())
 
-    # Groups: each set is compared with the smallest-named one of about its size that it shares most tokens with.
+    # Groups: of the sets that it shares tokens with, each is compared with one of about its size that holds
+    # the most tokens of others, so that the centre of a group is free of changes of its own.
+    plain = entries.groupBy("name").agg(F.count(F.lit(1)).alias("common"))
     size_class = F.floor(F.log(F.col("n")) / np.log(100 / PERCENT))
-    sized = entries.withColumn("size", size_class)
-    centres = sized.groupBy("token", "size").agg(F.min("name").alias("a"), F.max("name").alias("top")).filter("a < top").drop("top")
+    sized = saved(entries.join(plain, "name").withColumn("size", size_class))
+    centres = sized.groupBy("token", "size").agg(F.max(F.struct("common", "name")).alias("centre"), F.count(F.lit(1)).alias("sets"))
+    centres = centres.filter("sets > 1").select("token", "size", F.col("centre.name").alias("a"))
     near = sized.join(centres, ["token", "size"]).filter("a <> name").groupBy("a", F.col("name").alias("b")).agg(F.count(F.lit(1)).alias("shared"))
     best = near.groupBy("b").agg(F.max_by("a", F.struct("shared", "a")).alias("a")).select("a", "b")
     links = _links(best, texts, named)
@@ -163,18 +181,23 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     weights = members.groupBy("own").agg(F.count(F.lit(1)).alias("weight"))
     members = saved(members.join(weights, "own"))
 
-    # The matrix, and each set's overlap with the groups that hold its tokens.
+    # The matrix: which groups hold a token, in sets of which sizes. A set's tokens from one place on may all be a group's, so
+    # a group can reach the overlap that it needs only if it holds one of the tokens before there are too few left.
     placed = saved(entries.join(members.select("name", "own", "weight"), "name"))
     matrix = placed.groupBy("token", F.col("own").alias("group"), F.col("weight").alias("group_weight")).agg(F.min("n").alias("low"), F.max("n").alias("high"))
-    n, fits = F.col("n"), (100 * F.col("high") >= PERCENT * F.col("n")) & (100 * F.col("n") >= PERCENT * F.col("low"))
-    # Of two groups, the larger one's members look into the smaller one.
-    smaller = F.struct("group_weight", "group") < F.struct("weight", "own")
-    met = placed.join(matrix, "token").filter(smaller & fits)
-    bound = met.groupBy("name", "n", "group").agg(F.count(F.lit(1)).alias("overlap"))
-    opened = bound.filter(F.col("overlap") >= must_share(F.ceil(PERCENT * n / 100)))
-    inside = members.select(F.col("own").alias("group"), F.col("name").alias("b"), F.col("n").alias("m"))
-    pairs = opened.join(inside, "group").filter(_sizes_fit(n, F.col("m"))).select(F.col("name").alias("a"), "b")
-    links = links.union(_links(saved(pairs), texts, named))
+    n = F.col("n")
+    fits = (100 * F.col("high") >= PERCENT * n) & (100 * n >= PERCENT * F.col("low")) & (F.col("left") >= _least_overlap(n, F.col("low"), F.col("high")))
+    # Of two groups, the smaller one's members look into the larger one: one bound then speaks for many sets.
+    larger = F.struct("group_weight", "group") > F.struct("weight", "own")
+    opened = saved(placed.join(matrix, "token").filter(larger & fits).select(F.col("name").alias("a"), "n", "left", "token", "group"))
+    inside = placed.select("token", F.col("own").alias("group"), F.col("name").alias("b"), F.col("n").alias("m"), F.col("left").alias("b_left"))
+    m = F.col("m")
+    # The first token that two sets share has as many after it in both.
+    behind = lambda size: F.ceil(PERCENT * size / 100) - must_share(size)
+    needed = F.ceil(PERCENT * (n + m) / (100 + PERCENT)) - F.greatest(behind(n), behind(m))
+    alike_enough = _sizes_fit(n, m) & (F.least("left", "b_left") >= needed)
+    pairs = saved(opened.join(inside, ["token", "group"]).filter(alike_enough).select("a", "b").distinct())
+    links = links.union(_links(pairs, texts, named))
 
     roots = components(links).select(F.col("node").alias("name"), "root")
     ids = marked.groupBy("name").agg(F.min("doc_id").alias("first_id")).filter("name is not null")
