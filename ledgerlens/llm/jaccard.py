@@ -196,7 +196,12 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     behind = lambda size: F.ceil(PERCENT * size / 100) - must_share(size)
     needed = F.ceil(PERCENT * (n + m) / (100 + PERCENT)) - F.greatest(behind(n), behind(m))
     alike_enough = _sizes_fit(n, m) & (F.least("left", "b_left") >= needed)
-    pairs = saved(opened.join(inside, ["token", "group"]).filter(alike_enough).select("a", "b").distinct())
+    pairs = opened.join(inside, ["token", "group"]).filter(alike_enough).select("a", "b", needed.alias("needed")).distinct()
+    # Whole texts are only compared where enough first tokens are the same.
+    lists = saved(entries.groupBy("name").agg(F.collect_list("token").alias("tokens")))
+    for side in "ab":
+        pairs = pairs.join(lists.select(F.col("name").alias(side), F.col("tokens").alias(f"{side}_tokens")), side)
+    pairs = saved(pairs.filter(F.size(F.array_intersect("a_tokens", "b_tokens")) >= F.col("needed")).select("a", "b"))
     links = links.union(_links(pairs, texts, named))
 
     roots = components(links).select(F.col("node").alias("name"), "root")
