@@ -121,6 +121,20 @@ def _least_overlap(n: Column, low: Column, high: Column) -> Column:
     return F.greatest(must_share(F.floor(F.least(n, low))), F.least(need(low), need(high)))
 
 
+def _pair_overlap(n: Column, m: Column) -> Column:
+    """The same for two sets of sizes n and m."""
+    behind = lambda size: F.ceil(PERCENT * size / 100) - must_share(size)
+    return F.ceil(PERCENT * (n + m) / (100 + PERCENT)) - F.greatest(behind(n), behind(m))
+
+
+def _sharing(pairs: DataFrame, lists: DataFrame) -> DataFrame:
+    """Those of the ``pairs`` (a, b) that share enough first tokens for their whole texts to be worth comparing."""
+    for side in "ab":
+        pairs = pairs.join(lists.select(F.col("name").alias(side), F.col("n").alias(f"{side}_n"), F.col("tokens").alias(f"{side}_tokens")), side)
+    enough = F.size(F.array_intersect("a_tokens", "b_tokens")) >= _pair_overlap(F.col("a_n"), F.col("b_n"))
+    return saved(pairs.filter(enough).select("a", "b"))
+
+
 def _sizes_fit(n: Column, m: Column) -> Column:
     """Whether sets of these sizes can be alike."""
     return (100 * F.least(n, m) >= PERCENT * F.greatest(n, m))
@@ -175,7 +189,8 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     centres = centres.filter("sets > 1").select("token", "size", F.col("centre.name").alias("a"))
     near = sized.join(centres, ["token", "size"]).filter("a <> name").groupBy("a", F.col("name").alias("b")).agg(F.count(F.lit(1)).alias("shared"))
     best = near.groupBy("b").agg(F.max_by("a", F.struct("shared", "a")).alias("a")).select("a", "b")
-    links = _links(best, texts, named)
+    lists = saved(entries.groupBy("name", "n").agg(F.collect_list("token").alias("tokens")))
+    links = _links(_sharing(best, lists), texts, named)
     grouped = components(links).select(F.col("node").alias("name"), F.col("root").alias("own"))
     members = saved(entries.select("name", "n").distinct().join(grouped, "name", "left").withColumn("own", F.coalesce("own", "name")))
     weights = members.groupBy("own").agg(F.count(F.lit(1)).alias("weight"))
@@ -193,15 +208,8 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     inside = placed.select("token", F.col("own").alias("group"), F.col("name").alias("b"), F.col("n").alias("m"), F.col("left").alias("b_left"))
     m = F.col("m")
     # The first token that two sets share has as many after it in both.
-    behind = lambda size: F.ceil(PERCENT * size / 100) - must_share(size)
-    needed = F.ceil(PERCENT * (n + m) / (100 + PERCENT)) - F.greatest(behind(n), behind(m))
-    alike_enough = _sizes_fit(n, m) & (F.least("left", "b_left") >= needed)
-    pairs = opened.join(inside, ["token", "group"]).filter(alike_enough).select("a", "b", needed.alias("needed")).distinct()
-    # Whole texts are only compared where enough first tokens are the same.
-    lists = saved(entries.groupBy("name").agg(F.collect_list("token").alias("tokens")))
-    for side in "ab":
-        pairs = pairs.join(lists.select(F.col("name").alias(side), F.col("tokens").alias(f"{side}_tokens")), side)
-    pairs = saved(pairs.filter(F.size(F.array_intersect("a_tokens", "b_tokens")) >= F.col("needed")).select("a", "b"))
+    alike_enough = _sizes_fit(n, m) & (F.least("left", "b_left") >= _pair_overlap(n, m))
+    pairs = _sharing(opened.join(inside, ["token", "group"]).filter(alike_enough).select("a", "b").distinct(), lists)
     links = links.union(_links(pairs, texts, named))
 
     roots = components(links).select(F.col("node").alias("name"), "root")
