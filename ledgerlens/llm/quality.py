@@ -32,12 +32,14 @@ def _bucket(*hashes: Column) -> Column:
     return whole.bitwiseAND(F.lit(BUCKETS - 1)).cast("int")
 
 
-def fit_ratios(docs: DataFrame, trusted: DataFrame) -> np.ndarray:
+def fit_ratios(docs: DataFrame, trusted: DataFrame, sample: int = 100_000) -> np.ndarray:
     """Log-likelihood ratio per bucket, from all of ``docs`` and from those
-    whose ``doc_id`` is in ``trusted``. Only the fixed-size table of bucket
+    whose ``doc_id`` is in ``trusted``. Of more than ``sample`` trusted ids,
+    those with the lowest hash count, so that their list can be sent to every
+    task and no text is shuffled. Only the fixed-size table of bucket
     counts reaches the Spark driver. No trusted rows: all ratios are 0."""
-    known = trusted.select("doc_id").distinct().withColumn("_trusted", F.lit(1))
-    rows = docs.select("doc_id", "text").join(known, "doc_id", "left").select("_trusted", words_of(F.col("text")).alias("_words"))
+    known = trusted.select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample).withColumn("_trusted", F.lit(1))
+    rows = docs.select("doc_id", "text").join(F.broadcast(known), "doc_id", "left").select("_trusted", words_of(F.col("text")).alias("_words"))
     near = rows.select("_trusted", F.explode(F.arrays_zip(F.col("_words").alias("a"), _after(F.col("_words")).alias("b"))).alias("x"))
     one, two = F.xxhash64("x.a"), F.xxhash64("x.b")
     counts = (
