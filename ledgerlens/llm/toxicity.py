@@ -1,7 +1,7 @@
 """Toxicity scores by weak supervision.
 
 Many voters vote on a bounded sample of labelled rows: a lexicon, and
-words and word beginnings that toxic rows favour. A generative label model
+words, word beginnings and patterns that toxic rows favour. A generative label model
 estimates each voter's accuracy from its counts and the other voters, with
 correlated voters sharing one weight. A linear classifier learns its posterior
 labels and scores all documents.
@@ -21,43 +21,64 @@ LEXICON = ("idiot", "moron", "stupid", "loser", "pathetic", "scum", "worthless",
 BEGINNINGS = (4, 5, 6, 7, 8)
 SPACE = 1 << 20
 WORD = re.compile(r"\w+")
+PATTERNS = {  # of lower-case text; the names hold a space, which no word does
+    "you are": re.compile(r"\byou(?:'re| are) (?:an?|such|so|nothing)\b"),
+    "go away": re.compile(r"\b(?:shut up|go away|get lost)\b"),
+    "! !": re.compile(r"[!?]{3}"),
+}
 
 
-def stems(text: str | None) -> list[int]:
-    """Hashed words and their beginnings of four to eight letters; each once."""
-    words = set(WORD.findall((text or "").lower()))
-    parts = words.union(*({w[:n] for w in words} for n in BEGINNINGS))
-    return sorted({zlib.crc32(p.encode()) % SPACE for p in parts})
+def _code(vote: str) -> int:
+    return zlib.crc32(vote.encode()) % SPACE
+
 
+SEEDS = sorted(_code(w[: BEGINNINGS[-1]]) for w in LEXICON)
 
-def fit(stem_lists, labels, voters: int = 400, favour: float = 8.0) -> dict[int, float]:
-    """Weight per stem; -1 holds the intercept. A voter is ``favour`` times as
-    frequent in toxic rows as in others, however many rows there are. Without
-    labelled rows of both kinds only the lexicon votes."""
-    y = np.asarray(labels, bool)
-    seeds = {zlib.crc32(w[:n].encode()) % SPACE for w in LEXICON for n in BEGINNINGS[-1:]}
+
+def stems(text: str | None) -> list[int]:
+    """Hashed words, their beginnings of four to eight letters and the patterns found; each once."""
+    low = (text or "").lower()
+    words = set(WORD.findall(low))
+    parts = words.union(*({w[:n] for w in words} for n in BEGINNINGS))
+    return sorted({_code(p) for p in parts} | {_code(name) for name, p in PATTERNS.items() if p.search(low)})
+
+
+def choose(train: DataFrame, voters: int = 400, favour: float = 8.0) -> pd.DataFrame:
+    """(stem, pos, neg) of the voters among the ``stems`` of ``train``: the
+    lexicon and at most ``voters`` stems that are ``favour`` times as frequent
+    in toxic rows as in others, those that tell most first. Only they reach the Spark driver."""
+    rows = train.agg(F.count_if("toxic").alias("pos"), F.count_if(~F.col("toxic")).alias("neg")).first()
+    counts = train.select("toxic", F.explode("stems").alias("stem")).groupBy("stem").agg(F.count_if("toxic").alias("pos"), F.count_if(~F.col("toxic")).alias("neg"))
+    gain = F.ln((F.col("pos") + 0.5) / (rows.pos + 1) / ((F.col("neg") + 0.5) / (rows.neg + 1)))
+    strong = (F.col("pos") >= max(3, 0.01 * rows.pos)) & (gain > float(np.log(favour)))
+    told, seed = F.when(strong, F.col("pos") * gain), F.col("stem").isin(SEEDS)
+    top = counts.select("stem", "pos", "neg", told.alias("told"), seed.alias("seed")).filter("seed or told is not null")
+    found = pd.DataFrame(top.orderBy(F.desc("seed"), F.desc("told"), "stem").limit(voters + len(SEEDS)).collect(), columns=["stem", "pos", "neg", "told", "seed"])
+    best = found.dropna(subset="told").sort_values(["told", "stem"], ascending=[False, True]).head(voters)
+    return found[found.seed.astype(bool) | found.stem.isin(best.stem)].sort_values("stem")[["stem", "pos", "neg"]].reset_index(drop=True)
+
+
+def fit(chosen: pd.DataFrame, hits, labels, counts) -> dict[int, float]:
+    """Weight per voter; -1 holds the intercept. ``hits`` are the different
+    sets of voters (by place in ``chosen``) that fire together, with the label
+    and the number of their rows. Without labelled rows of both kinds only the lexicon votes."""
+    y, n = np.asarray(labels, bool), np.asarray(counts, float)
     if not y.any() or y.all():
-        return {-1: -3.0} | dict.fromkeys(seeds, 6.0)
-    sizes = [len(x) for x in stem_lists]
-    flat, row = np.concatenate([np.asarray(x, np.int32) for x in stem_lists]), np.repeat(np.arange(len(y), dtype=np.int32), sizes)
-    pos, neg = np.bincount(flat[y[row]], minlength=SPACE), np.bincount(flat[~y[row]], minlength=SPACE)
-    gain = np.log((pos + 0.5) / (y.sum() + 1) / ((neg + 0.5) / ((~y).sum() + 1)))
-    strong = np.flatnonzero((pos >= max(3, 0.01 * y.sum())) & (gain > np.log(favour)))
-    chosen = np.array(sorted(set(strong[np.argsort(-(pos * gain)[strong], kind="stable")][:voters]) | seeds))
+        return {-1: -3.0} | dict.fromkeys(SEEDS, 6.0)
+    bad, good = n[y].sum(), n[~y].sum()
     votes = np.zeros((len(y), len(chosen)))
-    place = np.full(SPACE, -1, np.int32)
-    place[chosen] = np.arange(len(chosen))
-    hit = place[flat] >= 0
-    votes[row[hit], place[flat[hit]]] = 1
-    centred = votes - votes.mean(0)
+    for row, places in zip(votes, hits, strict=True):
+        row[np.asarray(places, int)] = 1
+    pos, neg = chosen["pos"].to_numpy(float), chosen["neg"].to_numpy(float)
+    centred = (votes - n @ votes / n.sum()) * np.sqrt(n)[:, None]
     spread = np.sqrt((centred**2).sum(0)) + 1e-9
     share = 1 / np.maximum(1, (np.where((c := centred.T @ centred / np.outer(spread, spread)) > 0.7, c, 0)).sum(0))
-    prior = np.log(y.mean() / (1 - y.mean()))
+    prior = np.log(bad / good)
     q = y.astype(float)  # posterior of toxic
     for _ in range(30):
         # The counts by which the voters were chosen weigh as much as the posterior's.
-        on = (votes.T @ q + pos[chosen] + 0.5) / (q.sum() + y.sum() + 1)
-        off = (votes.T @ (1 - q) + neg[chosen] + 0.5) / ((1 - q).sum() + (~y).sum() + 1)
+        on = (votes.T @ (n * q) + pos + 0.5) / (n @ q + bad + 1)
+        off = (votes.T @ (n * (1 - q)) + neg + 0.5) / (n @ (1 - q) + good + 1)
         # Silence speaks against it, so that one weak vote doesn't decide.
         fires, silent = np.log(on / off).clip(0), np.log((1 - on) / (1 - off)).clip(max=0)
         odds = votes @ (share * fires) + (1 - votes) @ (share * silent) + prior
@@ -66,23 +87,32 @@ def fit(stem_lists, labels, voters: int = 400, favour: float = 8.0) -> dict[int,
     ridge = np.r_[np.full(len(chosen), 0.05), 1e-6]
     for _ in range(25):
         p = 1 / (1 + np.exp(-(x @ w).clip(-30, 30)))
-        w -= np.linalg.solve((x.T * (p * (1 - p) + 1e-6)) @ x + np.diag(ridge), x.T @ (p - q) + ridge * w)
-    return dict(zip([*chosen.tolist(), -1], w.tolist(), strict=True))
+        w -= np.linalg.solve((x.T * (n * (p * (1 - p) + 1e-6))) @ x + np.diag(ridge), x.T @ (n * (p - q)) + ridge * w)
+    return dict(zip([*chosen["stem"].tolist(), -1], w.tolist(), strict=True))
 
 
-def toxicity_scores(docs: DataFrame, labelled: DataFrame, sample: int = 10_000) -> DataFrame:
+def toxicity_scores(docs: DataFrame, labelled: DataFrame, sample: int = 10_000, voters: int = 400) -> DataFrame:
     """``docs`` plus ``score`` from 0 to 1.
 
     Of the rows of ``labelled`` (doc_id, toxic), the ``sample`` with the lowest hash
-    train the model. Null and empty texts get the score of a text in which no voter fires.
+    train the model, in which at most ``voters`` learned voters and the lexicon
+    vote. Null and empty texts get the score of a text in which no voter fires.
     """
     @F.pandas_udf("array<int>")
     def stemmed(texts: pd.Series) -> pd.Series:
         return texts.map(stems)
 
-    chosen = labelled.filter("toxic is not null").select("doc_id", "toxic").orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
-    train = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("toxic", stemmed("text").alias("stems")).toPandas()
-    weights = fit(list(train["stems"]), list(train["toxic"] == 1))
+    known = labelled.filter("toxic is not null").select("doc_id", "toxic").orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
+    train = docs.select("doc_id", "text").join(F.broadcast(known), "doc_id").select((F.col("toxic") == 1).alias("toxic"), stemmed("text").alias("stems"))
+    chosen = choose(train, voters)
+    places = {s: i for i, s in enumerate(chosen["stem"].tolist())}
+
+    @F.pandas_udf("array<int>")
+    def firing(lists: pd.Series) -> pd.Series:
+        return lists.map(lambda x: [places[s] for s in x if s in places])
+
+    sets = train.groupBy("toxic", firing("stems").alias("hits")).count().orderBy("toxic", "hits").collect()
+    weights = fit(chosen, [r["hits"] for r in sets], [r["toxic"] for r in sets], [r["count"] for r in sets])
 
     @F.pandas_udf("double")
     def score(texts: pd.Series) -> pd.Series:
