@@ -14,9 +14,12 @@ from __future__ import annotations
 
 import os
 import re
+import sys
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
+import numpy as np
 import pandas as pd
 import sentencepiece
 from pyspark.sql import DataFrame
@@ -25,7 +28,8 @@ from pyspark.sql import functions as F
 MARK = "▁"
 WORD = re.compile(f"{MARK}*[^{MARK}]+|{MARK}+")
 MODEL = "piece_bpe_32k.model"
-KEPT_WORDS = 200_000
+KEPT_BYTES = 64 << 20  # of words and their pieces, per Python process
+PART = 1_000_000  # letters encoded together
 
 
 class Pieces:
@@ -40,51 +44,97 @@ class Pieces:
         self.bytes = {int(self.names[i][3:5], 16): i for i in range(len(self.names)) if model.is_byte(i)}
         self.values = {i: b for b, i in self.bytes.items()}
         self.shown = [None if i in self.values else name for i, name in enumerate(self.names)]
-        self.longest = max(map(len, self.ids))
-        self.words: dict[str, list[int]] = {}
-        self.fits = lru_cache(250_000)(self._fits)
+        self.codes = {name: i.to_bytes(4, sys.byteorder) for name, i in self.ids.items()}
+        self.starts = {name[:n]: name[:n] for name in self.ids for n in range(1, len(name) + 1)}
+        self.words: dict[str, bytes] = {}  # pieces as 32-bit numbers
+        self.kept = 0
+        self.steps: dict[str, list[tuple[float, str, str]] | None] = {}
+        self.fits = lru_cache(100_000)(self._fits)
+        self.ending = lru_cache(100_000)(self._ending)
+
+    def _merges(self, piece: str) -> list[tuple[float, str, str]] | None:
+        """(score, first part, last part) after each merge of the piece's
+        letters, best score and then leftmost first; None if they don't end as one part."""
+        if piece not in self.steps:
+            parts, steps = list(piece), []
+            while len(parts) > 1:
+                best = max(((self.scores[parts[i] + parts[i + 1]], -i) for i in range(len(parts) - 1) if parts[i] + parts[i + 1] in self.scores), default=None)
+                if best is None:
+                    break
+                i = -best[1]
+                parts[i : i + 2] = [parts[i] + parts[i + 1]]
+                steps.append((best[0], parts[0], parts[-1]))
+            self.steps[piece] = steps if len(parts) == 1 else None
+        return self.steps[piece]
 
     def _fits(self, a: str, b: str) -> bool:
-        """Whether merging the letters of a + b, best score and then leftmost first, gives a and b."""
-        parts = list(a + b)
+        """Whether merging the letters of a + b gives a and b.
+
+        Both pieces' own merges are followed in their joint order; a and b stay
+        apart unless a merge across their border comes first at some time.
+        """
+        left, right = self._merges(a), self._merges(b)
+        scores, i, j, x, y = self.scores, 0, 0, a[-1], b[0]
         while True:
-            best = max(((self.scores[parts[i] + parts[i + 1]], -i) for i in range(len(parts) - 1) if parts[i] + parts[i + 1] in self.scores), default=None)
-            if best is None:
-                return parts == [a, b]
-            i = -best[1]
-            parts[i : i + 2] = [parts[i] + parts[i + 1]]
+            mine = left[i][0] if i < len(left) else -np.inf
+            other = right[j][0] if j < len(right) else -np.inf
+            across = scores.get(x + y)
+            if across is not None and across > mine and across >= other:
+                return False
+            if i < len(left) and mine >= other:
+                x, i = left[i][2], i + 1
+            elif j < len(right):
+                y, j = right[j][1], j + 1
+            else:
+                return True
+
+    def _ending(self, letters: str) -> tuple[str, tuple[str, ...]]:
+        """The longest end of ``letters`` that starts a piece, and the pieces that end here, longest first."""
+        while letters and letters not in self.starts:
+            letters = letters[1:]
+        ends = (letters[i:] for i in range(len(letters)))
+        return self.starts.get(letters, ""), tuple(self.starts[e] for e in ends if e in self.ids and self._merges(e) is not None)
 
     def learn(self, words: set[str]) -> None:
         """Encodes new words in sorted order."""
-        ids, fits, longest = self.ids, self.fits, self.longest
-        before, last = "", [""]  # last[i]: the piece that ends after i letters
+        codes, fits, ending = self.codes, self.fits, self.ending
+        # last[i]: the piece that ends after i letters; starts[i]: the start of a piece that may go on there
+        before, last, starts = "", [""], [""]
         for word in sorted(words):
-            same, most = 0, min(len(before), len(word))
-            while same < most and before[same] == word[same]:
+            same = 0
+            for a, b in zip(before, word):
+                if a != b:
+                    break
                 same += 1
-            del last[same + 1 :]
-            for end in range(same + 1, len(word) + 1):
-                for start in range(max(0, end - longest), end):
-                    piece = word[start:end]
-                    if piece in ids and (start == 0 or last[start] not in ids or fits(last[start], piece)):
+            del last[same + 1 :], starts[same + 1 :]
+            start = starts[same]
+            for end, letter in enumerate(word[same:], same + 1):
+                start, pieces = ending(start + letter)
+                starts.append(start)
+                for piece in pieces:
+                    prior = last[end - len(piece)]
+                    if prior not in codes or fits(prior, piece):
+                        last.append(piece)
                         break
-                last.append(piece)  # a single letter that is no piece goes to bytes
+                else:
+                    last.append(letter)  # no piece: goes to bytes
             found, end = [], len(word)
             while end:
                 piece = last[end]
                 end -= len(piece)
-                known = self.ids.get(piece)
-                found += [known] if known is not None else [self.bytes[b] for b in reversed(piece.encode())]
-            self.words[word], before = found[::-1], word
+                found.append(codes.get(piece) or b"".join(self.bytes[b].to_bytes(4, sys.byteorder) for b in piece.encode()))
+            self.words[word], before = b"".join(reversed(found)), word
+            self.kept += 2 * len(word) + 4 * len(found) + 250
 
-    def encode(self, texts: list[str | None]) -> list[list[int]]:
+    def encode(self, texts: list[str | None]) -> list[np.ndarray]:
         split = [WORD.findall((MARK + t).replace(" ", MARK)) if t else [] for t in texts]
-        if len(self.words) > KEPT_WORDS:
-            self.words = {}
-        self.learn({w for ws in split for w in ws} - self.words.keys())
-        return [[i for w in ws for i in self.words[w]] for ws in split]
+        if self.kept > KEPT_BYTES:
+            self.words, self.kept = {}, 0
+        self.learn(set(chain.from_iterable(split)).difference(self.words))
+        return [np.frombuffer(b"".join(map(self.words.__getitem__, ws)), np.int32) for ws in split]
 
     def decode(self, ids) -> str:
+        ids = np.asarray(ids, np.int32).tolist()
         try:
             out = "".join(map(self.shown.__getitem__, ids))
         except TypeError:  # some ids stand for single bytes
@@ -98,6 +148,19 @@ def _coder(proto: bytes) -> Pieces:
     return Pieces(proto)
 
 
+def _parts(texts: pd.Series) -> Iterator[list[str | None]]:
+    """``texts`` in runs of about PART letters."""
+    part, size = [], 0
+    for text in texts:
+        part.append(text)
+        size += len(text or "")
+        if size >= PART:
+            yield part
+            part, size = [], 0
+    if part:
+        yield part
+
+
 def _model(spark, path: str | None):
     with open(path or os.path.join(os.environ["TOKENIZER_DIR"], MODEL), "rb") as f:
         return spark.sparkContext.broadcast(f.read())  # one vocabulary, about half a megabyte
@@ -115,11 +178,10 @@ def encode_pieces(docs: DataFrame, model_path: str | None = None) -> DataFrame:
     def coded(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         pieces = _coder(proto.value)
         for texts in batches:
-            rows = []
-            for i in range(0, len(texts), 256):
-                part = texts.iloc[i : i + 256].tolist()
-                rows += [(ids, pieces.decode(ids) == (t or "")) for ids, t in zip(pieces.encode(part), part, strict=True)]
-            yield pd.DataFrame(rows, columns=["pieces", "exact"])
+            for part in _parts(texts):
+                ids = pieces.encode(part)
+                exact = [pieces.decode(i) == (t or "") for i, t in zip(ids, part, strict=True)]
+                yield pd.DataFrame({"pieces": ids, "exact": exact})
 
     return docs.withColumn("_coded", coded("text")).withColumns({"pieces": F.col("_coded.pieces"), "exact": F.col("_coded.exact")}).drop("_coded")
 
