@@ -31,7 +31,10 @@ BASE = (
     Notice("cc-by-nc", "cc by nc"),
 )
 NOTICES = (
-    Notice("gpl-3", "licensed under the gnu general public license version 3", "general public license"),
+    Notice("gpl-2", "licensed under the gnu general public license version 2", "general public license version 2"),
+    Notice("gpl-3", "licensed under the gnu general public license version 3", "general public license version 3"),
+    Notice("gpl-2", "under the terms of the gnu general public license as published by the free software foundation either version 2 of the license", "version 2 of the license"),
+    Notice("gpl-3", "under the terms of the gnu general public license as published by the free software foundation either version 3 of the license", "version 3 of the license"),
     Notice("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files", "permission is hereby granted"),
     Notice("bsd", "redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met", "redistribution and use"),
     Notice("mpl-2", "this source code form is subject to the terms of the mozilla public license v 2 0", "mozilla public license"),
