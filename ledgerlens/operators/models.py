@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from ledgerlens.operators.scoring import clv_metrics, risk_factors
 
 TRAIN_UNTIL_STEP = 600
+ROWS_PER_TASK = 1 << 17  # training rows that one task holds in memory, some 600 bytes each
 BALANCES = ("oldbalanceOrg", "newbalanceOrig", "oldbalanceDest", "newbalanceDest")
 NUMERIC_FEATURES = (
     "amount_log",
@@ -80,9 +81,21 @@ def fraud_score(scored: DataFrame) -> F.Column:
     return vector_to_array(F.col("probability"))[1]
 
 
+def training_rows(tx: DataFrame, until_step: int = TRAIN_UNTIL_STEP, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
+    """Label and features of the labelled rows up to ``until_step``.
+
+    Each boosting round reads all of them from memory, where they take many
+    times the room that they have in Parquet. So they are dealt over as many
+    tasks as their number asks for, whatever the sizes of the files.
+    """
+    rows = labelled(tx).filter(F.col("step") <= until_step)
+    tasks = -(-rows.count() // rows_per_task)
+    features = transaction_features(rows).select("label", "type_key", *NUMERIC_FEATURES)
+    return features.repartition(tasks) if tasks > 1 else features
+
+
 def train_fraud_model(tx: DataFrame, until_step: int = TRAIN_UNTIL_STEP) -> PipelineModel:
-    train = transaction_features(labelled(tx).filter(F.col("step") <= until_step))
-    return fraud_pipeline().fit(train)
+    return fraud_pipeline().fit(training_rows(tx, until_step))
 
 
 def evaluate_fraud_model(model: PipelineModel, tx: DataFrame, after_step: int = TRAIN_UNTIL_STEP) -> DataFrame:
