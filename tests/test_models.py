@@ -3,8 +3,10 @@
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
+from ledgerlens.operators import models
 from ledgerlens.plans import models as jobs
 from ledgerlens.plans.io import messages
+from ledgerlens.plans.reports import ledger
 from ledgerlens.sources.envelope import decode_envelope
 
 
@@ -33,3 +35,13 @@ def test_customer_segments_cover_every_sender(spark, small_dir):
     senders = spark.read.parquet(f"{small_dir}/txn_ledger.parquet").filter(F.col("nameOrig").isNotNull())
     assert segments.count() == senders.select("nameOrig").distinct().count()
     assert {r.segment for r in segments.select("segment").distinct().collect()} <= set(range(5))
+
+
+def test_training_rows_are_dealt_evenly_over_enough_tasks(spark, sf_dir):
+    tx = ledger(spark, sf_dir).coalesce(1)
+    whole = models.training_rows(tx)
+    dealt = models.training_rows(tx, rows_per_task=1000)
+    sizes = [r["count"] for r in dealt.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == whole.count() > 1000
+    assert max(sizes) <= 1100
+    assert dealt.exceptAll(whole).count() == 0
