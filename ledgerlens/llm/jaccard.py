@@ -14,11 +14,12 @@ put last, enter the matrix; no pair is lost by that.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.common import components, saved
@@ -28,7 +29,7 @@ SHINGLE = 4
 PERCENT = 85
 WIDESPREAD = 1 << 19  # tokens at most that are put last
 CHUNK = 1 << 20  # tokens that a task counts at once
-LIGHT_ROWS = 1 << 20  # rows of two or three numbers that may be broadcast
+LIGHT_ROWS = 1 << 20  # rows of three numbers that are broadcast at once
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
@@ -91,18 +92,20 @@ def _compared(a: pd.Series, b: pd.Series) -> pd.Series:
     return pd.Series([alike(shingles(x), shingles(y)) for x, y in zip(a, b, strict=True)], dtype=bool)
 
 
-def _light(df: DataFrame) -> DataFrame:
-    """``df`` marked for broadcasting if it has few rows, which must be narrow; otherwise it is joined by a shuffle."""
-    df = saved(df)
-    return F.broadcast(df) if df.count() <= LIGHT_ROWS else df
+def _texts_of(chosen: DataFrame, texts: DataFrame) -> DataFrame:
+    """``chosen`` (row_key, text_key, name) with the texts. It is broadcast in parts, so that the other texts are not shuffled."""
+    chosen = saved(chosen)
+    parts = 1 + chosen.count() // LIGHT_ROWS
+    part = lambda i: F.broadcast(chosen.filter(F.pmod("row_key", F.lit(parts)) == i))
+    return reduce(DataFrame.union, [texts.join(part(i), ["row_key", "text_key"]) for i in range(parts)])
 
 
 def _links(pairs: DataFrame, texts: DataFrame, named: DataFrame) -> DataFrame:
     """Those of the ``pairs`` (a, b) of sets that are alike, by their whole texts."""
     needed = pairs.select(F.explode(F.array("a", "b")).alias("name")).distinct()
     firsts = named.groupBy("name").agg(F.min(F.struct("row_key", "text_key")).alias("first"))
-    chosen = _light(firsts.join(needed, "name", "left_semi").select("name", "first.*"))
-    held = texts.join(chosen, ["row_key", "text_key"]).groupBy("name").agg(F.any_value("text").alias("text"))
+    chosen = firsts.join(needed, "name", "left_semi").select("name", "first.*")
+    held = _texts_of(chosen, texts).groupBy("name").agg(F.any_value("text").alias("text"))
     sides = [held.select(F.col("name").alias(c), F.col("text").alias(f"{c}_text")) for c in "ab"]
     compare = F.pandas_udf(_compared, "boolean")
     return saved(pairs.join(sides[0], "a").join(sides[1], "b").filter(compare("a_text", "b_text")).select("a", "b"))
@@ -127,6 +130,15 @@ def _pair_overlap(n: Column, m: Column) -> Column:
     return F.ceil(PERCENT * (n + m) / (100 + PERCENT)) - F.greatest(behind(n), behind(m))
 
 
+def _promising(entries: DataFrame, holder: str) -> DataFrame:
+    """The ``entries`` whose token has several holders, of those sets that keep enough
+    of them to be alike to any other; ``common`` is how many a set keeps."""
+    by_token, by_name = Window.partitionBy("token"), Window.partitionBy("name")
+    held = entries.withColumn("low", F.min(holder).over(by_token)).withColumn("high", F.max(holder).over(by_token)).filter("low < high").drop("low", "high")
+    smallest = F.floor(PERCENT * F.col("n") / 100)  # size of the smallest set that can be alike
+    return saved(held.withColumn("common", F.count(F.lit(1)).over(by_name)).filter(F.col("common") >= must_share(smallest)))
+
+
 def _sharing(pairs: DataFrame, lists: DataFrame) -> DataFrame:
     """Those of the ``pairs`` (a, b) that share enough first tokens for their whole texts to be worth comparing."""
     for side in "ab":
@@ -156,10 +168,11 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     marked = saved(texts.select("doc_id", "row_key", "text_key", measure("text").alias("m")).select("doc_id", "row_key", "text_key", "m.*"))
     named = marked.filter("n > 0").select("name", "row_key", "text_key")
 
-    # A token counts as widespread from a share of all tokens on, so there are WIDESPREAD of them at most.
-    least = max(2, (marked.agg(F.sum("n")).first()[0] or 0) // WIDESPREAD)
-    often = marked.select(F.explode(F.arrays_zip("often", "times")).alias("x")).groupBy("x.often").agg(F.sum("x.times").alias("times"))
-    table = often.filter(F.col("times") > least).toPandas()
+    # The most frequent tokens count as widespread: as many as there is room for.
+    often = saved(marked.select(F.explode(F.arrays_zip("often", "times")).alias("x")).groupBy("x.often").agg(F.sum("x.times").alias("times")))
+    by_times = often.groupBy("times").count().toPandas().sort_values("times", ascending=False)
+    left_out = by_times["times"][by_times["count"].cumsum() > WIDESPREAD]
+    table = often.filter(F.col("times") > (int(left_out.max()) if len(left_out) else 0)).toPandas()
     order = np.argsort(known := table["often"].to_numpy(np.int64).view(np.uint64))
     widespread = spark.sparkContext.broadcast((known[order], table["times"].to_numpy(np.int64)[order]))
 
@@ -176,15 +189,13 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     texts.select(F.explode(F.array(firsts("text"))).alias("f")).select("f.name", "f.n", F.size("f.tokens").alias("firsts"), F.posexplode("f.tokens").alias("place", "token")).select(
         "name", "n", "token", (F.col("firsts") - F.col("place")).alias("left")  # first tokens from this one on
     ).write.parquet(folder)
-    entries = spark.read.parquet(folder)
-    held = entries.groupBy("token").agg(F.min("name").alias("low"), F.max("name").alias("high")).filter("low < high").select("token")
-    entries = saved(entries.join(_light(held), "token").distinct())
+    # Copies of a text give the same entries. They meet where their token is looked at, in the only shuffle of all first tokens.
+    entries = _promising(spark.read.parquet(folder).repartition("token").distinct(), "name")
 
     # Groups: of the sets that it shares tokens with, each is compared with one of about its size that holds
     # the most tokens of others, so that the centre of a group is free of changes of its own.
-    plain = entries.groupBy("name").agg(F.count(F.lit(1)).alias("common"))
     size_class = F.floor(F.log(F.col("n")) / np.log(100 / PERCENT))
-    sized = saved(entries.join(plain, "name").withColumn("size", size_class))
+    sized = entries.withColumn("size", size_class)
     centres = sized.groupBy("token", "size").agg(F.max(F.struct("common", "name")).alias("centre"), F.count(F.lit(1)).alias("sets"))
     centres = centres.filter("sets > 1").select("token", "size", F.col("centre.name").alias("a"))
     near = sized.join(centres, ["token", "size"]).filter("a <> name").groupBy("a", F.col("name").alias("b")).agg(F.count(F.lit(1)).alias("shared"))
@@ -198,7 +209,7 @@ def similar_documents(docs: DataFrame) -> DataFrame:
 
     # The matrix: which groups hold a token, in sets of which sizes. A set's tokens from one place on may all be a group's, so
     # a group can reach the overlap that it needs only if it holds one of the tokens before there are too few left.
-    placed = saved(entries.join(members.select("name", "own", "weight"), "name"))
+    placed = _promising(entries.drop("common").join(members.select("name", "own", "weight"), "name"), "own")
     matrix = placed.groupBy("token", F.col("own").alias("group"), F.col("weight").alias("group_weight")).agg(F.min("n").alias("low"), F.max("n").alias("high"))
     n = F.col("n")
     fits = (100 * F.col("high") >= PERCENT * n) & (100 * n >= PERCENT * F.col("low")) & (F.col("left") >= _least_overlap(n, F.col("low"), F.col("high")))

@@ -3,6 +3,7 @@
 import random
 import re
 
+from ledgerlens.llm import jaccard
 from ledgerlens.llm.jaccard import document_classes, similar_documents
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -66,3 +67,28 @@ def test_whole_tables(spark, small_dir, odd_dir):
     for d in (small_dir, odd_dir):
         docs = [tuple(r) for r in spark.read.parquet(f"{d}/documents.parquet").select("doc_id", "text").collect()]
         assert found(document_classes(spark, d)) == plain_classes(docs)
+
+
+def test_shared_phrases_alone_are_dropped_early(spark, monkeypatch):
+    pick, kept = random.Random(5), []
+    words = lambda n: [f"w{pick.randrange(10**6)}" for _ in range(n)]
+    docs = []  # made-up texts, of which every two share a phrase of eight words
+    for i in range(0, 100, 2):
+        phrase = words(8)
+        docs += [(i, " ".join(words(90) + phrase)), (i + 1, " ".join(phrase + words(90)))]
+
+    def counted(df, save=jaccard.saved):
+        df = save(df)
+        if "token" in df.columns:
+            kept.append(df.count())
+        return df
+
+    monkeypatch.setattr(jaccard, "saved", counted)
+    assert found(similar_documents(spark.createDataFrame(docs, "doc_id long, text string"))) == plain_classes(docs)
+    assert kept and not any(kept)
+
+
+def test_texts_are_fetched_in_several_parts(spark, monkeypatch):
+    monkeypatch.setattr(jaccard, "LIGHT_ROWS", 7)
+    docs = [(i, " ".join(f"w{i % 4}x{j}" for j in range(40)) + f" end{i}") for i in range(24)]
+    assert found(similar_documents(spark.createDataFrame(docs, "doc_id long, text string"))) == plain_classes(docs)
