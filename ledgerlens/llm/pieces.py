@@ -30,6 +30,7 @@ WORD = re.compile(f"{MARK}*[^{MARK}]+|{MARK}+")
 MODEL = "piece_bpe_32k.model"
 KEPT_BYTES = 64 << 20  # of words and their pieces, per Python process
 PART = 1_000_000  # letters encoded together
+KEPT_PAIRS = 1 << 19  # neighbouring pieces remembered, per Python process; about 100 bytes each
 
 
 class Pieces:
@@ -49,7 +50,7 @@ class Pieces:
         self.words: dict[str, bytes] = {}  # pieces as 32-bit numbers
         self.kept = 0
         self.steps: dict[str, list[tuple[float, str, str]] | None] = {}
-        self.fits = lru_cache(100_000)(self._fits)
+        self.fits = lru_cache(KEPT_PAIRS)(self._fits)
         self.ending = lru_cache(100_000)(self._ending)
 
     def _merges(self, piece: str) -> list[tuple[float, str, str]] | None:
@@ -100,6 +101,7 @@ class Pieces:
         codes, fits, ending = self.codes, self.fits, self.ending
         # last[i]: the piece that ends after i letters; starts[i]: the start of a piece that may go on there
         before, last, starts = "", [""], [""]
+        add, add_start = last.append, starts.append
         for word in sorted(words):
             same = 0
             for a, b in zip(before, word):
@@ -110,14 +112,14 @@ class Pieces:
             start = starts[same]
             for end, letter in enumerate(word[same:], same + 1):
                 start, pieces = ending(start + letter)
-                starts.append(start)
+                add_start(start)
                 for piece in pieces:
                     prior = last[end - len(piece)]
                     if prior not in codes or fits(prior, piece):
-                        last.append(piece)
+                        add(piece)
                         break
                 else:
-                    last.append(letter)  # no piece: goes to bytes
+                    add(letter)  # no piece: goes to bytes
             found, end = [], len(word)
             while end:
                 piece = last[end]
